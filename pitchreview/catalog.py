@@ -9,12 +9,23 @@ the whole season, so that every job reads its tables in full.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import schemas as S
 from .operators import games as G
 from .operators import landings as L
+from .operators import leaderboards as LB
 from .operators import reports as R
+from .operators.challenges import explode_reviews
+from .plans import daily as PD
+from .plans import ingest as P
+from .plans import leaderboard_jobs as PL
+from .plans.ingest import Landed
+from .plans.warehouse import Warehouse
+from .session import fresh_folder
 from .sources import landed as T
 
 SEASON = (S.OPENING_DAY, S.SEASON_END)
@@ -239,3 +250,187 @@ def challenges_with_game_date(spark: SparkSession, folder: str, start=SEASON[0],
 def ingest_summary(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1]) -> DataFrame:
     return G.ingest_summary(T.schedule_pages(spark, folder), T.game_ledger(spark, folder),
                             T.game_feeds(spark, folder), start, end)
+
+
+# Leaderboards ------------------------------------------------------------
+
+def latest_pull_day(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR):
+    """The most recent pull day among in-scope files (a one-row aggregate)."""
+    from .sources.leaderboard import in_scope
+
+    row = in_scope(T.leaderboard_files(spark, folder), year).agg(F.max("pulled_date")).first()
+    return row[0] if row and row[0] is not None else S.SEASON_END
+
+
+def leaderboard_scan(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    return LB.leaderboard_scan(T.leaderboard_files(spark, folder), year)
+
+
+def leaderboard_headers(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    return LB.leaderboard_headers(T.leaderboard_files(spark, folder), year)
+
+
+def leaderboard_conform(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    return LB.leaderboard_conform(T.leaderboard_files(spark, folder), year)
+
+
+def leaderboard_stamp(spark: SparkSession, folder: str, as_of=None,
+                      year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    as_of = as_of or latest_pull_day(spark, folder, year)
+    return LB.leaderboard_stamp(T.leaderboard_files(spark, folder), as_of, year)
+
+
+def leaderboard_rejects(spark: SparkSession, folder: str, as_of=None,
+                        year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    as_of = as_of or latest_pull_day(spark, folder, year)
+    return LB.leaderboard_rejects(T.leaderboard_files(spark, folder), as_of, year)
+
+
+def leaderboard_union(spark: SparkSession, folder: str, as_of=None,
+                      year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    as_of = as_of or latest_pull_day(spark, folder, year)
+    return LB.leaderboard_union(T.leaderboard_files(spark, folder), as_of, year)
+
+
+def leaderboard_counts(spark: SparkSession, folder: str, as_of=None,
+                       year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    as_of = as_of or latest_pull_day(spark, folder, year)
+    return LB.leaderboard_counts(T.leaderboard_files(spark, folder), as_of, year)
+
+
+def leaderboard_append(spark: SparkSession, folder: str, as_of=None,
+                       year: int = S.LEADERBOARD_YEAR, stored: DataFrame | None = None) -> DataFrame:
+    """Rows the as_of snapshot adds to a table holding ``stored`` (earlier days' snapshots by default)."""
+    as_of = as_of or latest_pull_day(spark, folder, year)
+    files = T.leaderboard_files(spark, folder)
+    if stored is None:
+        stored = LB.snapshot_rows(files.where(F.col("pulled_date") < F.lit(as_of)), None, year)
+    return LB.rows_to_add(LB.snapshot_rows(files, as_of, year), stored)
+
+
+def leaderboard_backfill_rows(spark: SparkSession, folder: str,
+                              year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    """Every pull day's snapshot, computed in one pass (the day is part of the key)."""
+    return LB.snapshot_rows(T.leaderboard_files(spark, folder), None, year)
+
+
+def leaderboard_changes(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    return LB.leaderboard_changes(leaderboard_backfill_rows(spark, folder, year))
+
+
+def leaderboard_latest(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    return LB.leaderboard_latest(leaderboard_backfill_rows(spark, folder, year))
+
+
+def leaderboard_reconcile(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR,
+                          as_of=S.SEASON_END) -> DataFrame:
+    return LB.leaderboard_reconcile(T.challenge_log(spark, folder),
+                                    leaderboard_backfill_rows(spark, folder, year), as_of)
+
+
+# Jobs that write: each runs against a fresh warehouse in the shared folder,
+# started from the ledger and challenge table that earlier runs left behind,
+# and returns the table it is about as read back after the run.
+
+def _run_time(day) -> dt.datetime:
+    """The job's time: 08:00 on the morning after ``day``, as the daily schedule runs."""
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(8, 0))
+
+
+def existing_warehouse(spark: SparkSession, folder: str, label: str,
+                       with_challenges: bool = True, with_ledger: bool = True) -> Warehouse:
+    wh = Warehouse(spark, fresh_folder(spark, label))
+    return wh.load_existing(
+        games=T.game_ledger(spark, folder) if with_ledger else None,
+        challenges=T.challenge_log(spark, folder) if with_challenges else None,
+    )
+
+
+def _landed(spark: SparkSession, folder: str) -> Landed:
+    return Landed(T.schedule_pages(spark, folder), T.game_feeds(spark, folder))
+
+
+def ingest_range(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1],
+                 collected_at: dt.datetime | None = None) -> DataFrame:
+    wh = existing_warehouse(spark, folder, "ingest-range")
+    P.ingest_range(spark, _landed(spark, folder), wh, start, end, collected_at or _run_time(end))
+    return wh.challenges()
+
+
+def ingest_season_to_date(spark: SparkSession, folder: str, as_of=None,
+                          collected_at: dt.datetime | None = None) -> DataFrame:
+    as_of = as_of or dt.date.today()
+    wh = existing_warehouse(spark, folder, "ingest-season")
+    P.ingest_season_to_date(spark, _landed(spark, folder), wh, as_of,
+                            collected_at or _run_time(as_of))
+    return wh.challenges()
+
+
+def next_collection_day(spark: SparkSession, folder: str) -> dt.date:
+    """The as_of date whose previous day is the first day after the ledger's coverage."""
+    latest = T.game_ledger(spark, folder).agg(F.max("game_date")).first()[0]
+    return (latest or S.OPENING_DAY - dt.timedelta(days=1)) + dt.timedelta(days=2)
+
+
+def ingest_previous_day(spark: SparkSession, folder: str, as_of=None,
+                        collected_at: dt.datetime | None = None) -> DataFrame:
+    as_of = as_of or next_collection_day(spark, folder)
+    wh = existing_warehouse(spark, folder, "ingest-day")
+    P.ingest_previous_day(spark, _landed(spark, folder), wh, as_of,
+                          collected_at or _run_time(as_of))
+    return wh.challenges()
+
+
+def ingest_catch_up(spark: SparkSession, folder: str, as_of=S.SEASON_END + dt.timedelta(days=1),
+                    collected_at: dt.datetime | None = None) -> DataFrame:
+    wh = existing_warehouse(spark, folder, "ingest-catch-up")
+    P.ingest_catch_up(spark, _landed(spark, folder), wh, as_of, collected_at or _run_time(as_of))
+    return wh.games().drop("collected_at")
+
+
+def games_append(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1],
+                 collected_at: dt.datetime | None = None) -> DataFrame:
+    """The ledger after a range ingest's append of accepted new games."""
+    wh = existing_warehouse(spark, folder, "games-append")
+    run = P.RangeIngest(spark, _landed(spark, folder), wh, start, end,
+                        collected_at or _run_time(end)).prepare()
+    run.write_ledger()
+    return wh.games()
+
+
+def challenges_append(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1]) -> DataFrame:
+    """The challenge table after inserting every listed game's batch, stored keys kept."""
+    wh = existing_warehouse(spark, folder, "challenges-append", with_ledger=False)
+    pages, feeds = T.schedule_pages(spark, folder), T.game_feeds(spark, folder)
+    games = G.schedule_filter(pages, start, end).select("game_pk", "game_date")
+    docs = G.accepted_documents(games, feeds, dedupe=True)
+    batch = G.conformed(explode_reviews(docs, "reviews", ["game_pk", "game_date"])).checkpoint()
+    wh.insert_new("abs_challenges", batch)
+    return wh.challenges()
+
+
+def leaderboard_snapshot(spark: SparkSession, folder: str, as_of=None,
+                         year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    as_of = as_of or latest_pull_day(spark, folder, year)
+    wh = Warehouse(spark, fresh_folder(spark, "leaderboard-snapshot")).create_tables()
+    PL.leaderboard_snapshot(spark, T.leaderboard_files(spark, folder), wh, as_of, year)
+    return wh.leaderboard().where(F.col("pulled_date") == F.lit(as_of))
+
+
+def leaderboard_backfill(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    wh = Warehouse(spark, fresh_folder(spark, "leaderboard-backfill")).create_tables()
+    PL.leaderboard_backfill(spark, T.leaderboard_files(spark, folder), wh, year)
+    return wh.leaderboard()
+
+
+def daily_refresh(spark: SparkSession, folder: str, as_of=None,
+                  collected_at: dt.datetime | None = None) -> DataFrame:
+    """The daily job on a warehouse holding the landed ledger and challenges.
+
+    The default as_of is the latest leaderboard pull day, so the run both
+    ingests a day of games and takes a snapshot.
+    """
+    as_of = as_of or latest_pull_day(spark, folder)
+    wh = existing_warehouse(spark, folder, "daily")
+    return PD.daily_refresh(spark, _landed(spark, folder), T.leaderboard_files(spark, folder), wh,
+                            as_of, collected_at or _run_time(as_of - dt.timedelta(days=1)))

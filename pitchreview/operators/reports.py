@@ -422,12 +422,15 @@ def team_challenges_per_game(teams: DataFrame, ledger: DataFrame, challenges: Da
 
 def store_integrity_check(ledger: DataFrame, challenges: DataFrame) -> DataFrame:
     """Orphan challenges, collected games without challenges, and date mismatches."""
-    games = ledger.select("game_pk", F.col("game_date").alias("ledger_date"))
+    games = ledger.select("game_pk", F.col("game_date").alias("ledger_date"),
+                          F.lit(1).alias("in_ledger"))
     per_game = challenges.select("game_pk", "game_date").join(games, "game_pk", "left")
+    # A NULL date on either side counts as a mismatch.
+    differs = F.coalesce(F.col("game_date") != F.col("ledger_date"), F.lit(True))
     findings = per_game.groupBy("game_pk").agg(
-        F.max(F.col("ledger_date").isNull().cast("int")).alias("orphan"),
+        F.max(F.col("in_ledger").isNull().cast("int")).alias("orphan"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(~F.col("game_date").eqNullSafe(F.col("ledger_date")), F.lit(1))).alias("n_mismatch"),
+        F.count(F.when(differs, F.lit(1))).alias("n_mismatch"),
     )
     orphans = findings.where(F.col("orphan") == 1).select(
         F.lit("orphan_challenge").alias("kind"), "game_pk", F.col("n_rows").alias("n"))
