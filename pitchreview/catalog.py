@@ -18,6 +18,7 @@ from . import schemas as S
 from .operators import games as G
 from .operators import landings as L
 from .operators import leaderboards as LB
+from .operators import models as M
 from .operators import reports as R
 from .operators.challenges import explode_reviews
 from .plans import daily as PD
@@ -434,3 +435,13 @@ def daily_refresh(spark: SparkSession, folder: str, as_of=None,
     wh = existing_warehouse(spark, folder, "daily")
     return PD.daily_refresh(spark, _landed(spark, folder), T.leaderboard_files(spark, folder), wh,
                             as_of, collected_at or _run_time(as_of - dt.timedelta(days=1)))
+
+
+# Models ------------------------------------------------------------------
+
+def overturn_model(spark: SparkSession, folder: str) -> DataFrame:
+    return M.overturn_model(T.challenge_log(spark, folder))
+
+
+def challenger_shrunk_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return M.challenger_shrunk_rates(T.challenge_log(spark, folder))

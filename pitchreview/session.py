@@ -77,3 +77,36 @@ def make_dirs(path: str) -> None:
     """Create a folder on a local file system; other stores need none."""
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs with pandas functions run package code in executors' Python
+    workers. When the package is not installed there, a zip of it is placed
+    in the shared folder and handed to ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = shared_root(spark)
+    if not is_local_path(root):
+        root = "/tmp"
+    target_dir = local_path(root)
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"pitchreview-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
