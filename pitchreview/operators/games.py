@@ -70,19 +70,36 @@ def new_games(pages: DataFrame, ledger: DataFrame, start=None, end=None) -> Data
     )
 
 
-def game_feed_status(feeds: DataFrame) -> DataFrame:
-    """Per game with landings: counts, whether any is valid, and the reject reason.
-
-    The reason is 'invalid' if some body is a JSON object that fails the
-    rules, else 'unparsable' if some body is present, else 'missing'.
+def landing_summary(feeds: DataFrame) -> DataFrame:
+    """Per game with landings: counts, validity flags and the chosen document.
+
+    One parse per landing feeds everything a run needs: ``n_landings``,
+    ``has_valid``, ``any_invalid`` / ``any_unparsable`` (for the reject
+    reason: 'invalid' if some body is a JSON object that fails the rules,
+    else 'unparsable' if some body is present, else 'missing'), and the
+    earliest valid landing's ``feed_id`` and ``reviews``. The choice is a
+    min over (landed_at, feed_id), reduced map-side; queries that only need
+    the flags let the optimizer prune the reviews away.
     """
-    status = parse_feeds(feeds).select("game_pk", "status")
-    return status.groupBy("game_pk").agg(
+    parsed = with_reviews(parse_feeds(feeds)).drop("doc")
+    valid = F.col("status") == "valid"
+    order = F.struct(F.col("landed_at"), F.col("feed_id"))
+    carried = F.struct(F.col("feed_id"), F.col("reviews"))
+    agg = parsed.groupBy("game_pk").agg(
         F.count(F.lit(1)).cast("int").alias("n_landings"),
-        F.max((F.col("status") == "valid").cast("int")).cast("boolean").alias("has_valid"),
+        F.max(valid.cast("int")).cast("boolean").alias("has_valid"),
         F.max((F.col("status") == "invalid").cast("int")).alias("any_invalid"),
         F.max((F.col("status") == "unparsable").cast("int")).alias("any_unparsable"),
+        F.min(F.when(valid, F.struct(order.alias("o"), carried.alias("v")))).alias("w"),
     )
+    return agg.select("game_pk", "n_landings", "has_valid", "any_invalid", "any_unparsable",
+                      F.col("w.v.feed_id").alias("feed_id"), F.col("w.v.reviews").alias("reviews"))
+
+
+def game_feed_status(feeds: DataFrame) -> DataFrame:
+    """Per game with landings: counts, whether any is valid, and reject flags."""
+    return landing_summary(feeds).select("game_pk", "n_landings", "has_valid", "any_invalid",
+                                         "any_unparsable")
 
 
 def _reason():
