@@ -18,6 +18,7 @@ from . import schemas as S
 from .operators import games as G
 from .operators import landings as L
 from .operators import leaderboards as LB
+from .operators import linking as LK
 from .operators import models as M
 from .operators import reports as R
 from .operators.challenges import explode_reviews
@@ -445,3 +446,21 @@ def overturn_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def challenger_shrunk_rates(spark: SparkSession, folder: str) -> DataFrame:
     return M.challenger_shrunk_rates(T.challenge_log(spark, folder))
+
+
+# Leaderboard against stored challenges ---------------------------------------
+
+def _latest_board(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    return LB.leaderboard_latest(leaderboard_backfill_rows(spark, folder, year),
+                                 LB.LATEST_COLUMNS + ("total_vs_expected",))
+
+
+def leaderboard_player_link(spark: SparkSession, folder: str, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    return LK.leaderboard_player_link(_latest_board(spark, folder, year), T.challenge_log(spark, folder),
+                                      T.teams(spark, folder), T.game_ledger(spark, folder))
+
+
+def expected_overturns_estimate(spark: SparkSession, folder: str,
+                                year: int = S.LEADERBOARD_YEAR) -> DataFrame:
+    return LK.expected_overturns_estimate(T.challenge_log(spark, folder),
+                                          _latest_board(spark, folder, year))

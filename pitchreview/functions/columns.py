@@ -54,15 +54,17 @@ def signed_edge_distance(px: str, pz: str, top: str, bot: str, half_width: float
     """Signed distance in feet from (px, pz) to the rectangle of the zone.
 
     Outside: Euclidean distance to the rectangle. Inside: minus the distance
-    to the nearest side. On the edge: 0.
+    to the nearest side. On the edge: 0. NULL when any input is missing
+    (greatest() skips NULLs, so this is checked explicitly).
     """
+    located = F.col(px).isNotNull() & F.col(pz).isNotNull() & F.col(top).isNotNull() & F.col(bot).isNotNull()
     x = F.abs(F.col(px))
     z = F.col(pz)
     dx = x - F.lit(half_width)
     dz = F.greatest(F.col(bot) - z, z - F.col(top))
     outside = F.sqrt(F.pow(F.greatest(dx, F.lit(0.0)), 2) + F.pow(F.greatest(dz, F.lit(0.0)), 2))
     inside = F.greatest(dx, dz)
-    return F.when((dx > 0) | (dz > 0), outside).otherwise(inside)
+    return F.when(located, F.when((dx > 0) | (dz > 0), outside).otherwise(inside))
 
 
 def surname_first(name: str | Column) -> Column:

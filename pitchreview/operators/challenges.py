@@ -147,8 +147,18 @@ def choose_landing(landings: DataFrame, payload: list[str], latest: bool = False
 
 
 def explode_reviews(df: DataFrame, column: str, keep: list[str]) -> DataFrame:
-    """One row per element of a gathered reviews array."""
-    return df.select(*keep, F.explode(F.col(column)).alias("c")).select(*keep, "c.*")
+    """One row per element of a gathered reviews array.
+
+    The outer explode plus a filter on its output is deliberate: a plain
+    explode makes the optimizer infer a non-empty-array filter and push it
+    below the projection that parses the bodies, which would run the parse
+    and the gathering twice for every landing.
+    """
+    return (
+        df.select(*keep, F.explode_outer(F.col(column)).alias("c"))
+        .where(F.col("c").isNotNull())
+        .select(*keep, "c.*")
+    )
 
 
 def extracted_columns(df: DataFrame, *leading: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions.columns import challenger_role, count_true, ratio
-from ..sources.feeds import parse_feeds, review_keys, valid_documents
+from ..sources.feeds import parse_feeds, review_keys, valid_plays
 from .challenges import choose_landing, explode_reviews, first_per_key, with_reviews
 
 
@@ -23,9 +23,12 @@ def first_valid_feed_per_game(feeds: DataFrame) -> DataFrame:
 
 def play_events(feeds: DataFrame) -> DataFrame:
     """One row per play event of every valid landing."""
-    docs = valid_documents(parse_feeds(feeds))
-    plays = docs.select("feed_id", "game_pk",
-                        F.posexplode(F.col("doc.allPlays")).alias("play_pos", "play"))
+    docs = parse_feeds(feeds)
+    # Outer explode, filtered on its output: an inferred filter on the input
+    # would be pushed below the parse and evaluate it twice.
+    plays = docs.select(
+        "feed_id", "game_pk", F.posexplode_outer(valid_plays(docs)).alias("play_pos", "play")
+    ).where(F.col("play_pos").isNotNull())
     events = plays.select(
         "feed_id", "game_pk", "play_pos", "play",
         F.posexplode(F.col("play.playEvents")).alias("event_pos", "e"),
@@ -83,8 +86,8 @@ def landings_with_reviews(feeds: DataFrame) -> DataFrame:
 
 def challenge_extract(feeds: DataFrame) -> DataFrame:
     """Every reviewed pitch of every valid landing, keyed by landing and position."""
-    landed = landings_with_reviews(feeds).where(F.col("status") == "valid")
-    rows = explode_reviews(landed, "reviews", ["feed_id", "game_pk"])
+    # Reviews are NULL for landings that are not valid, so exploding drops them.
+    rows = explode_reviews(landings_with_reviews(feeds), "reviews", ["feed_id", "game_pk"])
     return rows.select("feed_id", "play_pos", "event_pos", "game_pk",
                        *[c for c in S.EXTRACTED_COLUMNS if c != "game_pk"])
 
@@ -108,8 +111,7 @@ def first_row_per_key(feeds: DataFrame) -> DataFrame:
     position); the min over that struct is a partial aggregation, so a key
     landed many times is reduced before the shuffle.
     """
-    landed = landings_with_reviews(feeds).where(F.col("status") == "valid")
-    rows = explode_reviews(landed, "reviews", ["feed_id", "game_pk", "landed_at"])
+    rows = explode_reviews(landings_with_reviews(feeds), "reviews", ["feed_id", "game_pk", "landed_at"])
     payload = [c for c in S.EXTRACTED_COLUMNS if c not in S.CHALLENGE_KEY]
     order = F.struct("landed_at", "feed_id", "play_pos", "event_pos")
     best = rows.groupBy(*S.CHALLENGE_KEY).agg(

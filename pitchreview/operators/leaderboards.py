@@ -183,9 +183,12 @@ def leaderboard_changes(backfill: DataFrame) -> DataFrame:
     return out.withColumn("is_decrease", is_decrease)
 
 
-def leaderboard_latest(backfill: DataFrame) -> DataFrame:
+LATEST_COLUMNS = ("team_abbr", "n_challenges", "n_overturns", "n_confirms", "rate_overturns")
+
+
+def leaderboard_latest(backfill: DataFrame, carried=LATEST_COLUMNS) -> DataFrame:
     """Each entity's row from its latest pull day."""
-    carried = ["team_abbr", "n_challenges", "n_overturns", "n_confirms", "rate_overturns"]
+    carried = list(carried)
     best = backfill.groupBy("challenge_type", "entity_name").agg(
         F.max(F.struct(F.col("pulled_date").alias("d"), F.struct(*carried).alias("v"))).alias("w")
     )

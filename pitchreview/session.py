@@ -28,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "pitchreview",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Landed bodies expand about tenfold when parsed, so small inputs are
+        # split by bytes per core rather than packed into a few tasks; large
+        # inputs are still capped by spark.sql.files.maxPartitionBytes.
+        .config("spark.sql.files.openCostInBytes", str(512 * 1024))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -100,5 +100,11 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     )
 
 
-def valid_documents(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == F.lit("valid"))
+def valid_plays(parsed: DataFrame) -> Column:
+    """The plays of a valid landing, NULL otherwise.
+
+    Exploding this array drops invalid landings without a filter. A filter
+    on the status would be pushed below the parse by the optimizer and make
+    every body parse twice (once in the filter, once in the projection).
+    """
+    return F.when(F.col("status") == F.lit("valid"), F.col("doc.allPlays"))

@@ -70,11 +70,11 @@ def tokenised(files: DataFrame) -> DataFrame:
 
 def header_cells(files: DataFrame) -> DataFrame:
     """One row per (file, header position)."""
-    tok = tokenised(files).where(F.col("readable"))
+    tok = tokenised(files)
     return tok.select(
-        "file_id", F.posexplode(F.arrays_zip(F.col("header").alias("raw_name"),
-                                              F.col("names").alias("name"))).alias("p", "h"),
-    ).select(
+        "file_id", F.posexplode_outer(F.arrays_zip(F.col("header").alias("raw_name"),
+                                                    F.col("names").alias("name"))).alias("p", "h"),
+    ).where(F.col("p").isNotNull()).select(
         "file_id",
         (F.col("p") + 1).cast("int").alias("position"),
         F.col("h.raw_name").alias("raw_name"),
@@ -85,18 +85,22 @@ def header_cells(files: DataFrame) -> DataFrame:
 
 def data_records(tok: DataFrame, *keep: str) -> DataFrame:
     """One row per data record: row_no from 1 and the record's field texts."""
-    return tok.select(*keep, F.posexplode(F.col("data")).alias("p", "record")).select(
-        *keep, (F.col("p") + 1).cast("int").alias("row_no"),
-        split_fields(F.col("record")).alias("fields"),
+    # Outer explode filtered on its output keeps the tokenising regex from
+    # being pushed (and run again) below the explode.
+    return (
+        tok.select(*keep, F.posexplode_outer(F.col("data")).alias("p", "record"))
+        .where(F.col("p").isNotNull())
+        .select(*keep, (F.col("p") + 1).cast("int").alias("row_no"),
+                split_fields(F.col("record")).alias("fields"))
     )
 
 
 def cells(files: DataFrame) -> DataFrame:
     """One row per (file, data record, header column), header names as written."""
-    rows = data_records(tokenised(files).where(F.col("readable")), "file_id", "header")
+    rows = data_records(tokenised(files), "file_id", "header")
     return rows.select(
-        "file_id", "row_no", F.posexplode(F.col("header")).alias("p", "column_name"), "fields",
-    ).select(
+        "file_id", "row_no", F.posexplode_outer(F.col("header")).alias("p", "column_name"), "fields",
+    ).where(F.col("p").isNotNull()).select(
         "file_id", "row_no", "column_name",
         F.try_element_at(F.col("fields"), (F.col("p") + 1).cast("int")).alias("value"),
     )
@@ -120,7 +124,10 @@ def typed_rows(tok: DataFrame, *keep: str) -> DataFrame:
     Adds ``bad_number`` (a present value that is not a number) and
     ``null_name`` per record, and ``is_clean`` when neither holds.
     """
-    complete = tok.where(F.col("readable") & first_missing_column(F.col("names")).isNull())
+    # Files lacking a wanted column give no records: their data array is emptied
+    # in place rather than filtered, for the same reason as above.
+    complete = tok.withColumn("data", F.when(
+        F.col("readable") & first_missing_column(F.col("names")).isNull(), F.col("data")))
     rows = data_records(complete, *keep, "names")
     texts = {c: _cell(c) for c in S.LEADERBOARD_COLUMNS}
     typed = [texts[c].alias(c) for c in S.LEADERBOARD_TEXT]

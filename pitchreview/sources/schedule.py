@@ -64,7 +64,8 @@ def page_counts(parsed: DataFrame) -> DataFrame:
 
 
 def _required(value: Column, what: str) -> Column:
-    return F.when(value.isNotNull(), value).otherwise(
+    # Only a listed game (a present element) must carry the field.
+    return F.when(value.isNotNull() | F.col("g").isNull(), value).otherwise(
         _fail(f"schedule listing without {what}")
     )
 
@@ -75,14 +76,16 @@ def listings(parsed: DataFrame) -> DataFrame:
     Positions are 0-based. A listed game missing its id, its day's date or a
     team id or name fails the job.
     """
+    # Outer explodes filtered on their output: a plain explode lets the
+    # optimizer push an inferred filter below the parse and run it twice.
     days = parsed.select(
-        "page_id", "landed_at", F.posexplode(F.col("doc.dates")).alias("date_pos", "day")
-    )
+        "page_id", "landed_at", F.posexplode_outer(F.col("doc.dates")).alias("date_pos", "day")
+    ).where(F.col("date_pos").isNotNull())
     games = days.select(
         "page_id", "landed_at", "date_pos",
         F.col("day.date").alias("day_text"),
-        F.posexplode(F.col("day.games")).alias("game_pos", "g"),
-    )
+        F.posexplode_outer(F.col("day.games")).alias("game_pos", "g"),
+    ).where(F.col("game_pos").isNotNull())
     teams = F.col("g.teams")
     return games.select(
         "page_id",
