@@ -3,7 +3,7 @@
 Every function takes the challenge table (and, where needed, the ledger or
 the team dimension) as DataFrames and returns a DataFrame. Repeated rows
 count each time they occur. Aggregations are partial (map-side) first; the
-only windows run over already-aggregated rows or over one game's rows.
+only windows run over already-aggregated rows.
 """
 
 from __future__ import annotations
@@ -265,21 +265,55 @@ def top_challengers(challenges: DataFrame, k: int = 10, min_n: int = 20) -> Data
     )
 
 
-def game_challenge_timeline(challenges: DataFrame) -> DataFrame:
-    """Running challenges, overturns and losses per team through each game."""
-    rows = challenges.where(F.col("challenging_team").isNotNull()).select(
-        "game_pk", "challenging_team", "at_bat_index", "pitch_index", "is_overturned"
-    )
-    order = Window.partitionBy("game_pk", "challenging_team").orderBy("at_bat_index", "pitch_index")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select(
+TIMELINE_CHUNK = 1 << 16
+
+
+def game_challenge_timeline(challenges: DataFrame, chunk: int = TIMELINE_CHUNK) -> DataFrame:
+    """Running challenges, overturns and losses per team through each game.
+
+    One row per stored row with a challenging team. Rows are first reduced
+    to one per pitch position (game, team, at-bat, pitch) with its counts, a
+    partial aggregation, so repeated rows cost nothing in the shuffle. The
+    running window then runs over positions, whose number per game is bounded
+    by the game itself, not by how often a row repeats. The output rows are
+    regenerated from the counts: a position's rows are numbered 1..cnt
+    (overturned first, then lost, then unresolved: rows tied on position
+    may come in any order), in chunks of ``chunk`` that are spread across
+    tasks before they are expanded, so a position repeated millions of times
+    is not expanded by one task.
+    """
+    rows = challenges.where(F.col("challenging_team").isNotNull())
+    positions = rows.groupBy("game_pk", "challenging_team", "at_bat_index", "pitch_index").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        count_true("is_overturned").alias("c_true"),
+        F.count(F.when(~F.col("is_overturned"), F.lit(1))).alias("c_false"),
+    )
+    before = (
+        Window.partitionBy("game_pk", "challenging_team")
+        .orderBy("at_bat_index", "pitch_index")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = positions.select(
+        "game_pk", "challenging_team", "at_bat_index", "pitch_index", "cnt", "c_true", "c_false",
+        F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("p_n"),
+        F.coalesce(F.sum("c_true").over(before), F.lit(0)).alias("p_true"),
+        F.coalesce(F.sum("c_false").over(before), F.lit(0)).alias("p_false"),
+    )
+    size = F.lit(chunk).cast("bigint")
+    pieces = offsets.withColumn(
+        "piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("cnt") - 1) / size)))
+    ).repartition("game_pk", "challenging_team", "at_bat_index", "pitch_index", "piece")
+    numbered = pieces.withColumn("r", F.explode(F.sequence(
+        F.col("piece") * size + 1, F.least(F.col("cnt"), (F.col("piece") + 1) * size))))
+    seq = F.col("p_n") + F.col("r")
+    overturned = F.col("p_true") + F.least(F.col("r"), F.col("c_true"))
+    lost = F.col("p_false") + F.greatest(F.lit(0), F.least(F.col("r") - F.col("c_true"), F.col("c_false")))
+    return numbered.select(
         "game_pk", "challenging_team", "at_bat_index", "pitch_index",
-        F.row_number().over(order).cast("int").alias("seq"),
-        F.count(F.lit(1)).over(running).cast("int").alias("used_so_far"),
-        F.count(F.when(F.col("is_overturned"), F.lit(1))).over(running).cast("int")
-        .alias("overturned_so_far"),
-        F.count(F.when(~F.col("is_overturned"), F.lit(1))).over(running).cast("int")
-        .alias("lost_so_far"),
+        seq.cast("int").alias("seq"),
+        seq.cast("int").alias("used_so_far"),
+        overturned.cast("int").alias("overturned_so_far"),
+        lost.cast("int").alias("lost_so_far"),
     )
 
 
