@@ -352,6 +352,17 @@ def _landed(spark: SparkSession, folder: str) -> Landed:
     return Landed(T.schedule_pages(spark, folder), T.game_feeds(spark, folder))
 
 
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the tables over a warehouse that already holds data.
+
+    The warehouse adopts the folder's ledger and challenge table, then table
+    creation runs again; the row count of each keyed table shows that the
+    existing rows survived (missing tables are created empty).
+    """
+    wh = existing_warehouse(spark, folder, "create-tables").create_tables()
+    return wh.row_counts()
+
+
 def ingest_range(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1],
                  collected_at: dt.datetime | None = None) -> DataFrame:
     wh = existing_warehouse(spark, folder, "ingest-range")

@@ -10,6 +10,7 @@ with one writer at a time. Stored rows are never rewritten.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +47,21 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _create(self, name: str) -> None:
+        schema, part = TABLES[name]
+        writer = self.spark.createDataFrame([], schema).write.mode("ignore")
+        if part:
+            writer = writer.partitionBy(part)
+        writer.parquet(self.path(name))
+
     def create_tables(self) -> "Warehouse":
-        """Create each missing table, empty and typed; existing data is kept."""
-        for name, (schema, part) in TABLES.items():
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("ignore")
-            if part:
-                writer = writer.partitionBy(part)
-            writer.parquet(self.path(name))
+        """Create each missing table, empty and typed; existing data is kept.
+
+        The tables are independent, so their (tiny) write jobs are submitted
+        together from a few threads rather than one after another.
+        """
+        with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
+            list(pool.map(self._create, TABLES))
         return self
 
     def table(self, name: str) -> DataFrame:

@@ -151,3 +151,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, seven)
+
+
+def test_create_tables_keeps_existing_rows(spark, sf001):
+    counts = {r.table_name: r.n_rows for r in catalog.create_tables(spark, sf001).collect()}
+    ledger = T.game_ledger(spark, sf001).select("game_pk").distinct().count()
+    stored = T.challenge_log(spark, sf001).select(*S.CHALLENGE_KEY).distinct().count()
+    assert counts == {"games": ledger, "abs_challenges": stored, "savant_leaderboard": 0}
