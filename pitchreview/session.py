@@ -69,20 +69,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def make_dirs(path: str) -> None:
-    """Create a folder on a local file system; other stores need none."""
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -90,27 +76,31 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Jobs with pandas functions run package code in executors' Python
-    workers. When the package is not installed there, a zip of it is placed
-    in the shared folder and handed to ``addPyFile``.
+    workers. A zip of the package is built in memory, written into the
+    shared folder through the session's Hadoop file system (so the same code
+    serves local folders and object stores), and handed to ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = shared_root(spark)
-    if not is_local_path(root):
-        root = "/tmp"
-    target_dir = local_path(root)
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"pitchreview-{uuid.uuid4().hex[:12]}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for base, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{shared_root(spark)}/pitchreview-{uuid.uuid4().hex[:12]}.zip"
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)
