@@ -26,8 +26,17 @@ def regular_pages(pages: DataFrame, sport_id: int = S.SPORT_ID,
     return pages.where(_in_partition(sport_id, game_type))
 
 
+# Every error raised while reading the schedule starts with this text.
+SCHEDULE_FAILURE = "unusable schedule"
+
+
 def _fail(message: str) -> Column:
-    return F.raise_error(F.lit(message))
+    return F.raise_error(F.lit(f"{SCHEDULE_FAILURE}: {message}"))
+
+
+def is_schedule_failure(err: BaseException) -> bool:
+    """Whether a job failed because the schedule pages could not be read."""
+    return SCHEDULE_FAILURE in str(err)
 
 
 def parse_pages(pages: DataFrame, sport_id: int = S.SPORT_ID,

@@ -158,3 +158,12 @@ def test_create_tables_keeps_existing_rows(spark, sf001):
     ledger = T.game_ledger(spark, sf001).select("game_pk").distinct().count()
     stored = T.challenge_log(spark, sf001).select(*S.CHALLENGE_KEY).distinct().count()
     assert counts == {"games": ledger, "abs_challenges": stored, "savant_leaderboard": 0}
+
+
+def test_catch_up_over_unreadable_schedule_writes_nothing_and_goes_on(spark):
+    from .conftest import scale_folder
+
+    odd = scale_folder("odd")
+    games = catalog.ingest_catch_up(spark, odd)
+    ledger = T.game_ledger(spark, odd).select("game_pk").distinct()
+    assert {r.game_pk for r in games.collect()} == {r.game_pk for r in ledger.collect()}
