@@ -20,11 +20,11 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``row`` (the input's columns but the text), ``id`` (never null) and ``text``."""
+def packed(docs: DataFrame, id_col: str | None, text_col: str) -> DataFrame:
+    """``row`` (the input's columns but the text), ``id`` (never null; left out if unnamed) and ``text``."""
     return docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"),
-        filled_id(id_col).alias("id"),
+        *([filled_id(id_col).alias("id")] if id_col else []),
         F.col(f"`{text_col}`").alias("text"),
     )
 
@@ -47,3 +47,8 @@ def durable(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def sent_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df``, a stored table, marked to be sent to all tasks if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
