@@ -98,13 +98,16 @@ def _counted(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("starts", F.sort_array(F.array_distinct(F.flatten(both))))
     covered = F.aggregate(_neighbours("starts", 1, lambda a, b: F.least(b - a, F.lit(_WINDOW))),
                           F.lit(_WINDOW), lambda total, x: total + x)
-    count = lambda column: column.cast("long")
-    return rows.select(
-        "row", "key", "text", count(F.array_size("found")).alias("n_words"),
-        count(F.char_length("text") - F.regexp_count("text", F.lit(SPACE))).alias("word_chars"),
-        count(F.regexp_count("text", F.lit(_SYMBOLS))).alias("n_symbols"),
-        count(F.array_size("lines") - F.array_size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        count(F.coalesce(covered, F.lit(0))).alias("n_repeat_words"))
+    counts = {
+        "n_words": F.array_size("found"),
+        "word_chars": F.char_length("text") - F.regexp_count("text", F.lit(SPACE)),
+        "n_symbols": F.regexp_count("text", F.lit(_SYMBOLS)),
+        "n_dup_lines": F.array_size("lines") - F.array_size(F.array_distinct("lines")),
+        "n_repeat_words": F.coalesce(covered, F.lit(0)),
+    }
+    # A generator, so that a later filter on a count isn't moved below these steps, which would repeat them.
+    return rows.select("row", "key", "text", F.inline(F.array(F.struct(
+        *[value.cast("long").alias(name) for name, value in counts.items()]))))
 
 
 def _neighbours(column: str, apart: int, combine: Callable[[Column, Column], Column]) -> Column:
