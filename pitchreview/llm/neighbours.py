@@ -53,7 +53,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots:
     smallest = Window.partitionBy("vector").orderBy("id")
     entries = durable(rows.filter(same).withColumn("place", F.row_number().over(smallest)).filter(
         F.col("place") <= k + 1).groupBy("vector").agg(F.collect_list("id").alias("ids")))
-    chosen = entries.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(pivots).toArrow()
+    # Few entries lie below this hash, so that tasks don't send a limit's worth of rows each.
+    below = min(2**63 - 1, 4 * pivots * 2**64 // max(1, entries.count()) - 2**63)
+    chosen = entries.select("vector").filter(F.xxhash64("vector") <= below).orderBy(
+        F.xxhash64("vector"), "vector").limit(pivots).toArrow()
     centres = _matrix(chosen.column("vector"))
     place = partial(_posted_rows, centres, order, posted)
     posts = durable(entries.mapInArrow(place, "pivot int, vector array<double>, ids array<long>, nearest array<short>"))
