@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchreview.llm.rows import durable, packed, unpacked
+from pitchreview.llm.rows import durable, packed, sent_if_small, unpacked
 from pitchreview.session import ship_package
 
 _SPACE = " \t\n\r\x0b\x0c"
@@ -45,9 +45,10 @@ def remove_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     twice = docs.sparkSession.sparkContext.broadcast(_seen_twice(rows, min_chars, max_filter_bytes))
     suspects = durable(rows.select("id", "text").mapInArrow(
         partial(_suspects, min_chars, twice), "line binary, doc long"))
-    common = suspects.groupBy("line").agg(F.count("*").alias("n"), F.max("doc").alias("keeper")).filter(
-        F.col("n") >= min_docs)
-    dropped = suspects.join(common, "line").filter("doc != keeper").groupBy("doc").agg(
+    # Stored first, so that a line that very many documents hold can be split over tasks in the join.
+    common = durable(suspects.groupBy("line").agg(F.count("*").alias("n"), F.max("doc").alias("keeper")).filter(
+        F.col("n") >= min_docs))
+    dropped = suspects.join(sent_if_small(common), "line").filter("doc != keeper").groupBy("doc").agg(
         F.collect_set("line").alias("dropped"))
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()),
                            T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
