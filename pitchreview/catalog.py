@@ -330,9 +330,8 @@ def leaderboard_reconcile(spark: SparkSession, folder: str, year: int = S.LEADER
                                     leaderboard_backfill_rows(spark, folder, year), as_of)
 
 
-# Jobs that write: each runs against a fresh warehouse in the shared folder,
-# started from the ledger and challenge table that earlier runs left behind,
-# and returns the table it is about as read back after the run.
+# Jobs that write: each runs against a fresh warehouse in the shared folder that
+# adopts the ledger and challenge table that earlier runs left behind, and returns the table it is about as read back after the run.
 
 def _run_time(day) -> dt.datetime:
     """The job's time: 08:00 on the morning after ``day``, as the daily schedule runs."""
@@ -411,7 +410,7 @@ def games_append(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1
     return wh.games()
 
 
-def challenges_append(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1]) -> DataFrame:
+def challenges_append(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The challenge table after inserting every listed game's batch, stored keys kept."""
     wh = existing_warehouse(spark, folder, "challenges-append", with_ledger=False)
     pages, feeds = T.schedule_pages(spark, folder), T.game_feeds(spark, folder)

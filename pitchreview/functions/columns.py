@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def challenger_role(challenger: str = "challenger_id", batter: str = "batter_id"
     )
 
 
+def moment(at: dt.datetime) -> Column:
+    """A time without a zone, the same in every session time zone."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def count_true(col: str | Column) -> Column:
     """Number of rows where a boolean column is true (NULL and false excluded)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -25,7 +25,11 @@ from .challenges import choose_landing, explode_reviews, first_per_key, with_rev
 
 
 def schedule_scan(pages: DataFrame) -> DataFrame:
-    return page_counts(parse_pages(pages))
+    """Dates and listed games per page; an unreadable page fails the job.
+
+    The filter, true of every page, makes a plain count read the pages too.
+    """
+    return page_counts(parse_pages(pages)).where(F.col("n_games") >= 0)
 
 
 def schedule_flatten(pages: DataFrame) -> DataFrame:

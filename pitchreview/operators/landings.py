@@ -146,10 +146,10 @@ def live_game_state(feeds: DataFrame) -> DataFrame:
     summary = parsed.select(
         "feed_id", "game_pk", "landed_at", "status", "n_plays",
         F.array_max(innings).alias("last_inning"),
-        F.size(F.col("reviews")).alias("n_challenges"),
-        F.size(F.filter(F.col("reviews"), lambda c: F.coalesce(c["is_overturned"], F.lit(False))))
+        F.array_size(F.col("reviews")).alias("n_challenges"),
+        F.array_size(F.filter(F.col("reviews"), lambda c: F.coalesce(c["is_overturned"], F.lit(False))))
         .alias("n_overturned"),
-        F.size(F.filter(F.col("reviews"), lambda c: c["is_overturned"].isNull())).alias("n_pending"),
+        F.array_size(F.filter(F.col("reviews"), lambda c: c["is_overturned"].isNull())).alias("n_pending"),
     )
     payload = ["n_plays", "last_inning", "n_challenges", "n_overturned", "n_pending"]
     chosen = choose_landing(summary, payload, latest=True)

@@ -77,8 +77,9 @@ def leaderboard_player_link(latest: DataFrame, challenges: DataFrame, teams: Dat
         cands, (board.challenge_type == cands.role) & (board.key == cands.key), "left"
     ).select(
         "challenge_type", "entity_name", "board_team", "player_id",
-        ((F.col("as_listed") == F.col("entity_name")).cast("int") +
-         (F.col("team_abbr") == F.col("board_team")).cast("int") * 2).alias("score"),
+        # A missing team says nothing about the name.
+        (F.coalesce((F.col("as_listed") == F.col("entity_name")).cast("int"), F.lit(0)) +
+         F.coalesce((F.col("team_abbr") == F.col("board_team")).cast("int"), F.lit(0)) * 2).alias("score"),
     )
     per_id = pairs.groupBy("challenge_type", "entity_name", "board_team", "player_id").agg(
         F.max(F.coalesce(F.col("score"), F.lit(0))).alias("score"))
@@ -108,20 +109,19 @@ def expected_overturns_estimate(challenges: DataFrame, latest: DataFrame,
 
     A challenge's expected chance is the overturn rate of all resolved stored
     challenges in its cell: umpire's call by one-inch band of signed
-    distance to the zone edge (bands beyond a foot pooled; no location: the
-    call alone). Summing chances per challenger gives expected overturns;
+    distance to the zone edge (pitches without a location have a cell of
+    their own). Summing chances per challenger gives expected overturns;
     total_vs_expected is actual minus expected, as the leaderboard reports.
     """
     resolved = challenges.where(F.col("is_overturned").isNotNull())
     d = signed_edge_distance("px", "pz", "sz_top", "sz_bot", half_width)
-    band = F.greatest(F.lit(-12), F.least(F.lit(12), F.floor(d * 12).cast("int")))
+    band = F.floor(d * 12)
     cells = resolved.withColumn("band", band)
     rates = cells.groupBy(F.col("original_call").alias("r_call"), F.col("band").alias("r_band")).agg(
         F.avg(F.col("is_overturned").cast("double")).alias("p"))
-    # The cells are calls x 26 bands (and no location), a bounded handful of
-    # rows: broadcast. Renamed keys keep the two sides of this self-join apart.
+    # Renamed keys keep the two sides of this self-join apart.
     scored = cells.join(
-        F.broadcast(rates),
+        rates,
         F.col("original_call").eqNullSafe(F.col("r_call")) & F.col("band").eqNullSafe(F.col("r_band")),
         "left",
     ).drop("r_call", "r_band")

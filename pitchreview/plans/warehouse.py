@@ -11,7 +11,7 @@ with one writer at a time. Stored rows are never rewritten.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ KEYS = {
     "games": ("game_pk",),
     "abs_challenges": S.CHALLENGE_KEY,
     "savant_leaderboard": S.LEADERBOARD_KEY,
+    "game_rejects": ("game_pk", "n_landings", "reason"),
+    "leaderboard_rejects": ("file_id",),
 }
 
 
@@ -40,6 +42,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    adopted: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         ensure_checkpoint_dir(self.spark)
@@ -67,8 +70,11 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A table as stored, columns in declared order."""
         schema, _ = TABLES[name]
-        df = self.spark.read.schema(schema).parquet(self.path(name))
-        return df.select(*[f.name for f in schema.fields])
+        rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*[f.name for f in schema.fields])
+        if name in self.adopted:
+            rows = self.adopted[name].select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).unionByName(rows)
+        return rows
 
     def games(self) -> DataFrame:
         return self.table("games")
@@ -100,21 +106,16 @@ class Warehouse:
         self._write(name, fresh)
         return fresh
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Plain append, for the reject tables (no key)."""
-        self._write(name, rows)
-
     def load_existing(self, games: DataFrame | None = None,
                       challenges: DataFrame | None = None,
                       leaderboard: DataFrame | None = None) -> "Warehouse":
-        """Adopt tables that earlier runs left elsewhere (insert-if-absent)."""
+        """Adopt tables that earlier runs left elsewhere, with unique keys.
+
+        They are read where they are; only new rows are written here.
+        """
         self.create_tables()
-        if games is not None:
-            self.insert_new("games", games.dropDuplicates(["game_pk"]))
-        if challenges is not None:
-            self.insert_new("abs_challenges", challenges.dropDuplicates(list(S.CHALLENGE_KEY)))
-        if leaderboard is not None:
-            self.insert_new("savant_leaderboard", leaderboard.dropDuplicates(list(S.LEADERBOARD_KEY)))
+        given = {"games": games, "abs_challenges": challenges, "savant_leaderboard": leaderboard}
+        self.adopted |= {name: rows for name, rows in given.items() if rows is not None}
         return self
 
     def row_counts(self) -> DataFrame:

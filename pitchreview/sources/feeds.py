@@ -25,7 +25,7 @@ from .. import schemas as S
 
 def review_keys(review_text: Column) -> Column:
     """Number of keys of a raw review object; NULL when it is not an object."""
-    return F.size(F.json_object_keys(review_text))
+    return F.array_size(F.json_object_keys(review_text))
 
 
 def is_reviewed_pitch(event: Column) -> Column:
@@ -91,7 +91,7 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
         F.when(F.col("status").isin("missing", "unparsable"), F.lit(None).cast("int"))
         .when(corrupt, F.coalesce(
             F.json_array_length(F.get_json_object(F.col("body"), "$.allPlays")), F.lit(0)))
-        .otherwise(F.coalesce(F.size(F.col("doc.allPlays")), F.lit(0)))
+        .otherwise(F.coalesce(F.array_size(F.col("doc.allPlays")), F.lit(0)))
     )
     return (
         parsed.withColumn("status", status)

@@ -56,14 +56,14 @@ def tokenised(files: DataFrame) -> DataFrame:
     with_records = files.withColumn(
         "records", F.when(text.isNotNull() & (quotes % 2 == 0), records)
     )
-    header = F.when(F.size(F.col("records")) > 0, split_fields(F.get(F.col("records"), 0)))
+    header = F.when(F.array_size(F.col("records")) > 0, split_fields(F.get(F.col("records"), 0)))
     return (
         with_records.withColumn("header", header)
         .withColumn("names", F.transform(
             F.col("header"), lambda h: F.lower(F.regexp_replace(h, SURROUNDING_SPACE, ""))))
         .withColumn("readable", F.col("header").isNotNull())
         .withColumn("data", F.when(
-            F.col("readable"), F.slice(F.col("records"), 2, F.greatest(F.size("records") - 1, F.lit(0)))))
+            F.col("readable"), F.slice(F.col("records"), 2, F.greatest(F.array_size("records") - 1, F.lit(0)))))
         .drop("records")
     )
 

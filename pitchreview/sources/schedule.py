@@ -62,12 +62,12 @@ def page_counts(parsed: DataFrame) -> DataFrame:
     dates = F.col("doc.dates")
     n_games = F.aggregate(
         F.coalesce(dates, F.array()), F.lit(0),
-        lambda acc, d: acc + F.coalesce(F.size(d["games"]), F.lit(0)),
+        lambda acc, d: acc + F.coalesce(F.array_size(d["games"]), F.lit(0)),
     )
     return parsed.select(
         "page_id",
         "landed_at",
-        F.coalesce(F.size(dates), F.lit(0)).alias("n_dates"),
+        F.coalesce(F.array_size(dates), F.lit(0)).alias("n_dates"),
         n_games.cast("int").alias("n_games"),
     )
 

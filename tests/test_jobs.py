@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchreview import catalog
 from pitchreview import schemas as S
+from pitchreview.operators.games import schedule_scan
 from pitchreview.plans.daily import daily_refresh
 from pitchreview.plans.ingest import Landed, RangeIngest, ingest_range
 from pitchreview.plans.leaderboard_jobs import leaderboard_backfill, leaderboard_snapshot
@@ -64,9 +66,52 @@ def test_range_ingest_adds_new_games_only(spark, sf001):
 def test_rerun_adds_nothing(spark, sf001):
     wh = fresh(spark, sf001)
     ingest_range(spark, landed(spark, sf001), wh, *SEASON, AT)
-    first = (wh.challenges().count(), wh.games().count())
+    tables = ("abs_challenges", "games", "game_rejects")
+    first = [wh.table(t).count() for t in tables]
     ingest_range(spark, landed(spark, sf001), wh, *SEASON, AT)
-    assert (wh.challenges().count(), wh.games().count()) == first
+    assert [wh.table(t).count() for t in tables] == first and first[2] > 0
+
+
+def test_leaderboard_rerun_adds_nothing(spark, sf001):
+    wh = fresh(spark, seed=False)
+    files = T.leaderboard_files(spark, sf001)
+    files = files.unionByName(files.limit(1).withColumn("file_id", F.lit(-1).cast("long")).withColumn("csv_text", F.lit("<html>")))
+    for _ in range(2):
+        leaderboard_backfill(spark, files, wh)
+        assert wh.table("leaderboard_rejects").where("file_id = -1").count() == 1
+        assert wh.table("leaderboard_rejects").count() == wh.table("leaderboard_rejects").select("file_id").distinct().count()
+
+
+def test_stored_rows_are_read_in_place(spark, sf001):
+    wh = fresh(spark, sf001)
+    assert wh.challenges().count() == T.challenge_log(spark, sf001).count()
+    assert spark.read.schema(S.CHALLENGES).parquet(wh.path("abs_challenges")).count() == 0
+
+
+def test_games_of_any_season_are_appended(spark, sf0001):
+    moved = tempfile.mkdtemp(prefix="moved-")
+    pages = spark.read.parquet(f"{sf0001}/schedule_pages.parquet")
+    pages.withColumn("body", F.replace("body", F.lit("2026-"), F.lit("2031-"))).write.parquet(f"{moved}/schedule_pages.parquet")
+    for name in ("game_feeds", "challenge_log"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{moved}/{name}.parquet")
+    assert keys(catalog.challenges_append(spark, moved)) == keys(catalog.challenges_append(spark, sf0001))
+
+
+def test_collection_time_does_not_depend_on_the_session_zone(spark, sf0001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        wh = fresh(spark, seed=False)
+        ingest_range(spark, landed(spark, sf0001), wh, *SEASON, AT)
+        assert {r[0] for r in wh.games().select(F.col("collected_at").cast("string")).distinct().collect()} == {str(AT)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_counting_schedule_pages_fails_on_an_unreadable_one(spark, sf0001):
+    pages = T.schedule_pages(spark, sf0001)
+    with pytest.raises(Exception, match="unreadable schedule page"):
+        schedule_scan(pages.withColumn("body", F.lit("<html>"))).count()
 
 
 def test_two_ranges_equal_their_union(spark, sf001):
