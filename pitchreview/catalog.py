@@ -222,8 +222,10 @@ def new_games(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1])
 
 
 def game_rejects(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1]) -> DataFrame:
-    return G.game_rejects(T.schedule_pages(spark, folder), T.game_ledger(spark, folder),
-                          T.game_feeds(spark, folder), start, end)
+    """The table of rejected games after a range ingest has recorded its own."""
+    wh = existing_warehouse(spark, folder, "game-rejects", with_challenges=False)
+    P.RangeIngest(spark, _landed(spark, folder), wh, start, end, _run_time(end)).prepare().write_rejects()
+    return wh.table("game_rejects").drop("rejected_at")
 
 
 def ledger_gaps(spark: SparkSession, folder: str, as_of=SEASON[1]) -> DataFrame:
@@ -302,12 +304,14 @@ def leaderboard_counts(spark: SparkSession, folder: str, as_of=None,
 
 def leaderboard_append(spark: SparkSession, folder: str, as_of=None,
                        year: int = S.LEADERBOARD_YEAR, stored: DataFrame | None = None) -> DataFrame:
-    """Rows the as_of snapshot adds to a table holding ``stored`` (earlier days' snapshots by default)."""
+    """Appends the as_of snapshot to a table holding ``stored`` and returns the rows that this added.
+
+    The day is part of the key, so that earlier days' rows make no difference.
+    """
     as_of = as_of or latest_pull_day(spark, folder, year)
-    files = T.leaderboard_files(spark, folder)
-    if stored is None:
-        stored = LB.snapshot_rows(files.where(F.col("pulled_date") < F.lit(as_of)), None, year)
-    return LB.rows_to_add(LB.snapshot_rows(files, as_of, year), stored)
+    wh = Warehouse(spark, fresh_folder(spark, "leaderboard-append")).load_existing(leaderboard=stored)
+    wh.insert_new("savant_leaderboard", LB.snapshot_rows(T.leaderboard_files(spark, folder), as_of, year))
+    return wh.written("savant_leaderboard")
 
 
 def leaderboard_backfill_rows(spark: SparkSession, folder: str,

@@ -155,12 +155,6 @@ def snapshot_rows(files: DataFrame, as_of=None, year: int = S.LEADERBOARD_YEAR)
     return first_per_entity(rows)
 
 
-def rows_to_add(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Snapshot rows whose key is not yet stored: stored rows never change."""
-    keys = stored.select(*S.LEADERBOARD_KEY)
-    return candidates.join(keys, list(S.LEADERBOARD_KEY), "left_anti")
-
-
 def leaderboard_changes(backfill: DataFrame) -> DataFrame:
     """Day-over-day change of each entity's counts between its snapshots."""
     prev = Window.partitionBy("challenge_type", "entity_name").orderBy("pulled_date")

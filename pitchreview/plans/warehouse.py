@@ -69,13 +69,17 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table as stored, columns in declared order."""
-        schema, _ = TABLES[name]
-        rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*[f.name for f in schema.fields])
+        schema, rows = TABLES[name][0], self.written(name)
         if name in self.adopted:
             rows = self.adopted[name].select(
                 *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).unionByName(rows)
         return rows
 
+    def written(self, name: str) -> DataFrame:
+        """The rows of a table that were written here, without adopted ones."""
+        schema, _ = TABLES[name]
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*[f.name for f in schema.fields])
+
     def games(self) -> DataFrame:
         return self.table("games")
 

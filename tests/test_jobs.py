@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchreview import catalog
 from pitchreview import schemas as S
-from pitchreview.operators.games import schedule_scan
+from pitchreview.operators import games
 from pitchreview.plans.daily import daily_refresh
 from pitchreview.plans.ingest import Landed, RangeIngest, ingest_range
 from pitchreview.plans.leaderboard_jobs import leaderboard_backfill, leaderboard_snapshot
@@ -82,6 +82,24 @@ def test_leaderboard_rerun_adds_nothing(spark, sf001):
         assert wh.table("leaderboard_rejects").count() == wh.table("leaderboard_rejects").select("file_id").distinct().count()
 
 
+def test_snapshot_adds_only_names_not_stored_for_the_day(spark, sf001):
+    rows = catalog.leaderboard_append(spark, sf001)
+    day = {r[0] for r in rows.select("pulled_date").distinct().collect()}
+    same_rows(rows, catalog.leaderboard_snapshot(spark, sf001))
+    stored = rows.where("challenge_type = 'batter'").withColumn("n_challenges", F.lit(0))
+    added = catalog.leaderboard_append(spark, sf001, stored=stored)
+    assert len(day) == 1 and added.count() > 0
+    same_rows(added, rows.where("challenge_type != 'batter'"))
+    assert catalog.leaderboard_append(spark, sf001, stored=rows).count() == 0
+
+
+def test_rejected_games_are_recorded(spark, sf001):
+    rows = catalog.game_rejects(spark, sf001)
+    assert rows.count() > 0
+    same_rows(rows, games.game_rejects(T.schedule_pages(spark, sf001), T.game_ledger(spark, sf001),
+                                       T.game_feeds(spark, sf001), *SEASON))
+
+
 def test_stored_rows_are_read_in_place(spark, sf001):
     wh = fresh(spark, sf001)
     assert wh.challenges().count() == T.challenge_log(spark, sf001).count()
@@ -111,7 +129,7 @@ def test_collection_time_does_not_depend_on_the_session_zone(spark, sf0001):
 def test_counting_schedule_pages_fails_on_an_unreadable_one(spark, sf0001):
     pages = T.schedule_pages(spark, sf0001)
     with pytest.raises(Exception, match="unreadable schedule page"):
-        schedule_scan(pages.withColumn("body", F.lit("<html>"))).count()
+        games.schedule_scan(pages.withColumn("body", F.lit("<html>"))).count()
 
 
 def test_two_ranges_equal_their_union(spark, sf001):
