@@ -25,6 +25,7 @@ from .operators.challenges import explode_reviews
 from .plans import daily as PD
 from .plans import ingest as P
 from .plans import leaderboard_jobs as PL
+from .plans import recollect as PR
 from .plans.ingest import Landed
 from .plans.warehouse import Warehouse
 from .session import fresh_folder
@@ -95,6 +96,10 @@ def team_challenge_summary(spark: SparkSession, folder: str) -> DataFrame:
     return R.team_challenge_summary(T.challenge_log(spark, folder), T.teams(spark, folder))
 
 
+def team_usage_by_inning(spark: SparkSession, folder: str) -> DataFrame:
+    return R.team_usage_by_inning(T.challenge_log(spark, folder), T.teams(spark, folder))
+
+
 def zone_overturn_rates(spark: SparkSession, folder: str) -> DataFrame:
     return R.zone_overturn_rates(T.challenge_log(spark, folder))
 
@@ -195,6 +200,15 @@ def challenge_count_context(spark: SparkSession, folder: str) -> DataFrame:
     return L.challenge_count_context(T.game_feeds(spark, folder))
 
 
+def leaderboard_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    return L.leaderboard_rebuild(T.game_feeds(spark, folder), T.teams(spark, folder))
+
+
+def called_pitch_usage(spark: SparkSession, folder: str, half_width: float = 0.83) -> DataFrame:
+    return L.called_pitch_usage(T.game_feeds(spark, folder), G.schedule_filter(T.schedule_pages(spark, folder)),
+                                T.teams(spark, folder), half_width)
+
+
 def challenge_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return L.challenge_revisions(T.game_feeds(spark, folder), T.challenge_log(spark, folder))
 
@@ -404,6 +418,14 @@ def ingest_catch_up(spark: SparkSession, folder: str, as_of=S.SEASON_END + dt.ti
     return wh.games().drop("collected_at")
 
 
+def recollect_games(spark: SparkSession, folder: str,
+                    collected_at: dt.datetime = _run_time(S.SEASON_END)) -> DataFrame:
+    """The challenge table after games with newer feeds or lost challenges were collected anew."""
+    wh = existing_warehouse(spark, folder, "recollect-before")
+    return PR.recollect_games(spark, T.game_feeds(spark, folder), wh, fresh_folder(spark, "recollect"),
+                              collected_at).challenges()
+
+
 def games_append(spark: SparkSession, folder: str, start=SEASON[0], end=SEASON[1],
                  collected_at: dt.datetime | None = None) -> DataFrame:
     """The ledger after a range ingest's append of accepted new games."""

@@ -115,15 +115,20 @@ def with_reviews(parsed: DataFrame) -> DataFrame:
     )
 
 
-def choose_landing(landings: DataFrame, payload: list[str], latest: bool = False) -> DataFrame:
+def choose_landing(landings: DataFrame, payload: list[str], latest: bool = False,
+                   played: bool = False) -> DataFrame:
     """One row per game: the earliest (or latest) valid landing, with counts.
 
+    With ``played``, landings without a play count as not valid.
+
     Ties on ``landed_at`` go to the lower feed_id for the earliest and the
     higher one for the latest. ``payload`` columns travel with the winner.
     Built on min/max of structs, so the hot game with many landings is
     reduced map-side before the shuffle.
     """
     valid = F.col("status") == "valid"
+    if played:
+        valid = valid & (F.col("n_plays") > 0)
     order = F.struct(F.col("landed_at"), F.col("feed_id"))
     carried = F.struct(F.col("landed_at"), F.col("feed_id"), *[F.col(c) for c in payload])
     pick = F.max if latest else F.min

@@ -23,6 +23,9 @@ from ..sources.schedule import (
 )
 from .challenges import choose_landing, explode_reviews, first_per_key, with_reviews
 
+# Up to this many game ids (8 bytes each) are broadcast.
+BROADCAST_GAMES = 1_000_000
+
 
 def schedule_scan(pages: DataFrame) -> DataFrame:
     """Dates and listed games per page; an unreadable page fails the job.
@@ -74,6 +77,19 @@ def new_games(pages: DataFrame, ledger: DataFrame, start=None, end=None) -> Data
     )
 
 
+def landings_of(feeds: DataFrame, games: DataFrame) -> DataFrame:
+    """Landings narrowed, where that is cheap, to the given games before any body is parsed.
+
+    The ids are counted and broadcast if they are few enough. Otherwise all
+    landings are returned: joining them here would shuffle whole bodies, so
+    callers join the games again after reducing each landing to its compact row.
+    """
+    ids = games.select("game_pk")
+    if ids.count() > BROADCAST_GAMES:
+        return feeds
+    return feeds.join(F.broadcast(ids), "game_pk", "left_semi")
+
+
 def landing_summary(feeds: DataFrame) -> DataFrame:
     """Per game with landings: counts, validity flags and the chosen document.
 
@@ -118,7 +134,7 @@ def game_rejects(pages: DataFrame, ledger: DataFrame, feeds: DataFrame, start=No
                  end=None) -> DataFrame:
     """New games in range with no valid landing, and why."""
     games = earliest_listing(new_listings(pages, ledger, start, end)).select("game_pk", "game_date")
-    status = game_feed_status(feeds.join(games.select("game_pk"), "game_pk", "left_semi"))
+    status = game_feed_status(landings_of(feeds, games))
     joined = games.join(status, "game_pk", "left")
     return joined.where(~F.coalesce(F.col("has_valid"), F.lit(False))).select(
         "game_pk", "game_date",
@@ -130,7 +146,7 @@ def game_rejects(pages: DataFrame, ledger: DataFrame, feeds: DataFrame, start=No
 def ledger_gaps(pages: DataFrame, ledger: DataFrame, feeds: DataFrame, as_of) -> DataFrame:
     """Listed games up to as_of still missing from the ledger."""
     games = earliest_listing(new_listings(pages, ledger, None, as_of)).select("game_pk", "game_date")
-    status = game_feed_status(feeds.join(games.select("game_pk"), "game_pk", "left_semi"))
+    status = game_feed_status(landings_of(feeds, games))
     return games.join(status, "game_pk", "left").select(
         "game_pk", "game_date",
         F.coalesce(F.col("n_landings"), F.lit(0)).cast("int").alias("n_landings"),
@@ -152,12 +168,8 @@ def late_feed_arrivals(pages: DataFrame, feeds: DataFrame, min_lag: int = 2) ->
 
 
 def accepted_documents(games: DataFrame, feeds: DataFrame, dedupe: bool) -> DataFrame:
-    """For each game of ``games``, its earliest valid landing and reviewed pitches.
-
-    Landings are narrowed to the wanted games by a semi join on the key
-    before any body is parsed, so known games cost a key comparison only.
-    """
-    wanted = feeds.join(games.select("game_pk"), "game_pk", "left_semi")
+    """For each game of ``games``, its earliest valid landing and reviewed pitches."""
+    wanted = landings_of(feeds, games)
     chosen = choose_landing(with_reviews(parse_feeds(wanted)).drop("doc"), ["reviews"])
     if dedupe:
         chosen = chosen.withColumn("reviews", first_per_key(F.col("reviews")))
@@ -199,7 +211,7 @@ def accepted_games(pages: DataFrame, ledger: DataFrame, feeds: DataFrame, start=
                    end=None) -> DataFrame:
     """New games in range that have a valid landing, with their listing fields."""
     games = earliest_listing(new_listings(pages, ledger, start, end))
-    status = game_feed_status(feeds.join(games.select("game_pk"), "game_pk", "left_semi"))
+    status = game_feed_status(landings_of(feeds, games))
     return games.join(status.where(F.col("has_valid")).select("game_pk"), "game_pk", "left_semi")
 
 

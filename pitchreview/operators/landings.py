@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions.columns import challenger_role, count_true, ratio
-from ..sources.feeds import parse_feeds, review_keys, valid_plays
+from ..sources.feeds import is_reviewed_pitch, parse_feeds, review_keys, valid_plays
 from .challenges import choose_landing, explode_reviews, first_per_key, with_reviews
 
 
@@ -92,13 +92,14 @@ def challenge_extract(feeds: DataFrame) -> DataFrame:
                        *[c for c in S.EXTRACTED_COLUMNS if c != "game_pk"])
 
 
-def first_landing_reviews(feeds: DataFrame, latest: bool = False, dedupe: bool = True) -> DataFrame:
-    """Per game, the chosen valid landing with its reviewed pitches.
+def first_landing_reviews(feeds: DataFrame, latest: bool = False, dedupe: bool = True,
+                          played: bool = False) -> DataFrame:
+    """Per game, the chosen valid landing (``played``: with at least one play) with its reviewed pitches.
 
     ``dedupe`` keeps the first reviewed pitch per key in document order.
     """
     landed = landings_with_reviews(feeds)
-    chosen = choose_landing(landed, ["reviews"], latest=latest)
+    chosen = choose_landing(landed, ["reviews"], latest=latest, played=played)
     if dedupe:
         chosen = chosen.withColumn("reviews", first_per_key(F.col("reviews")))
     return chosen
@@ -194,6 +195,125 @@ def challenge_revisions(feeds: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def leaderboard_rebuild(feeds: DataFrame, teams: DataFrame) -> DataFrame:
+    """The challenge leaderboards of players and batting teams, from each game's newest feed.
+
+    A challenge flips a strikeout (walk) when it overturns a call made with two
+    strikes (three balls). A batter's challenge counts for the batting team too.
+    """
+    newest = first_landing_reviews(feeds, latest=True, played=True)
+    count = F.from_json(F.col("count_text"), S.PITCH_COUNT)
+    challenges = explode_reviews(newest, "reviews", ["game_pk"]).select(
+        challenger_role().alias("role"), "challenger_id", "challenger_name", "challenging_team",
+        "is_overturned", count.alias("count"))
+    player = F.struct(F.col("role").alias("challenge_type"), F.col("challenger_id").alias("entity_id"),
+                      F.col("challenger_name").alias("name"))
+    team = F.struct(F.lit("batting-team").alias("challenge_type"), F.col("challenging_team").alias("entity_id"),
+                    F.lit(None).cast("string").alias("name"))
+    entities = F.when(F.col("role") == "batter", F.array(player, team)).otherwise(F.array(player))
+    overturned = F.col("is_overturned")
+    figures = {
+        "n_challenges": F.lit(True),
+        "n_overturns": overturned,
+        "n_confirms": ~overturned,
+        "n_strikeouts_flip": overturned & (F.col("count.strikes") == 2),
+        "n_walks_flip": overturned & (F.col("count.balls") == 3),
+    }
+    by_name = (
+        challenges.withColumn("entity", F.explode(entities)).select("*", "entity.*")
+        .where(F.col("entity_id").isNotNull())
+        .groupBy("challenge_type", "entity_id", "name")
+        .agg(*[count_true(c).alias(n) for n, c in figures.items()])
+    )
+    # The commonest name is the one with the least negated count; ties go to the first in order.
+    names = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("n_challenges"), "name")))
+    board = by_name.groupBy("challenge_type", "entity_id").agg(
+        names["name"].alias("player_name"), *[F.sum(n).alias(n) for n in figures])
+    clubs = teams.select(F.col("team_id").alias("entity_id"), "team_name")
+    return board.join(F.broadcast(clubs), "entity_id", "left").select(
+        "challenge_type", "entity_id",
+        F.when(F.col("challenge_type") == "batting-team", F.col("team_name"))
+        .otherwise(F.col("player_name")).alias("entity_name"),
+        "n_challenges", "n_overturns", "n_confirms",
+        ratio("n_overturns", "n_challenges").alias("rate_overturns"),
+        "n_strikeouts_flip", "n_walks_flip",
+    )
+
+
+# Who may challenge a call: the batting team a strike, the fielding team a ball.
+# The away team bats in the top half.
+CHALLENGING_SIDES = {
+    ("top", "Called Strike"): "away",
+    ("top", "Ball"): "home",
+    ("bottom", "Called Strike"): "home",
+    ("bottom", "Ball"): "away",
+}
+
+
+def _called_pitches(doc: Column, half_width: float) -> Column:
+    """A document's called pitches: half, call, and whether it was wrong and challenged."""
+    def per_play(play: Column) -> Column:
+        called = F.filter(play["playEvents"], lambda e: (e["type"] == "pitch") & e["details"]["call"][
+            "description"].isin("Called Strike", "Ball"))
+        return F.transform(called, lambda e: F.struct(
+            play["about"]["halfInning"].alias("half"),
+            e["details"]["call"]["description"].alias("call"),
+            _wrong_call(e, half_width).alias("wrong"),
+            is_reviewed_pitch(e).alias("challenged")))
+
+    return F.flatten(F.transform(doc["allPlays"], per_play))
+
+
+def _wrong_call(event: Column, half_width: float) -> Column:
+    """Whether a called strike lay outside the zone, or a ball inside it; false if that is unknown."""
+    pitch = event["pitchData"]
+    x, z = pitch["coordinates"]["pX"], pitch["coordinates"]["pZ"]
+    top, bottom = pitch["strikeZoneTop"], pitch["strikeZoneBottom"]
+    located = x.isNotNull() & z.isNotNull() & top.isNotNull() & bottom.isNotNull()
+    inside = (F.abs(x) <= half_width) & (z >= bottom) & (z <= top)
+    return located & (inside == (event["details"]["call"]["description"] == "Ball"))
+
+
+def called_pitch_usage(feeds: DataFrame, games: DataFrame, teams: DataFrame,
+                       half_width: float = 0.83) -> DataFrame:
+    """Per team and call: the calls it could have challenged, how many were wrong, and how many were challenged.
+
+    ``games`` gives each game's home and away team. Pitches are counted inside
+    each landing's row, so that only counts are shuffled.
+    """
+    pitches = parse_feeds(feeds).withColumn(
+        "pitches", F.when(F.col("status") == "valid", _called_pitches(F.col("doc"), half_width)))
+
+    def number(half: str, call: str, *flags: str) -> Column:
+        def counted(p: Column) -> Column:
+            found = (p["half"] == half) & (p["call"] == call)
+            for flag in flags:
+                found = found & p[flag]
+            return found
+        return F.coalesce(F.array_size(F.filter("pitches", counted)), F.lit(0)).cast("long")
+
+    cells = F.array(*[
+        F.struct(F.lit(side).alias("side"), F.lit(call).alias("original_call"),
+                 number(half, call).alias("n_called"), number(half, call, "wrong").alias("n_wrong"),
+                 number(half, call, "challenged").alias("n_challenged"),
+                 number(half, call, "wrong", "challenged").alias("n_wrong_challenged"))
+        for (half, call), side in CHALLENGING_SIDES.items()])
+    compact = pitches.select("feed_id", "game_pk", "landed_at", "status", "n_plays", cells.alias("cells"))
+    newest = choose_landing(compact, ["cells"], latest=True, played=True)
+    team = F.when(F.col("side") == "home", F.col("home_team_id")).otherwise(F.col("away_team_id"))
+    counts = ("n_called", "n_wrong", "n_challenged", "n_wrong_challenged")
+    per_team = (
+        newest.join(games.select("game_pk", "home_team_id", "away_team_id"), "game_pk")
+        .select("home_team_id", "away_team_id", F.explode("cells").alias("cell"))
+        .select("home_team_id", "away_team_id", "cell.*")
+        .groupBy(team.alias("team_id"), "original_call")
+        .agg(*[F.sum(c).alias(c) for c in counts])
+        .where(F.col("n_called") > 0)
+    )
+    return per_team.join(F.broadcast(teams.select("team_id", "team_name")), "team_id", "left").select(
+        "team_id", "original_call", "team_name", *counts)
+
+
 def role_counts(challenges: DataFrame) -> DataFrame:
     return (
         challenges.withColumn("challenger_position", challenger_role())

@@ -8,7 +8,7 @@ only windows run over already-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -106,39 +106,29 @@ def role_histogram(challenges: DataFrame, column: str) -> DataFrame:
 def challenge_report(challenges: DataFrame) -> DataFrame:
     """The whole report in one long table, one section per figure.
 
-    The role column is computed once and the scan is shared: the five
-    sections are unions of small aggregates over the same projection.
+    Each row counts in up to five cells, one per section, so that one scan and
+    one partial aggregation serve all sections.
     """
-    base = with_role(challenges).select(
-        "challenger_position", "is_overturned", "pitch_index", "inning", "at_bat_index"
-    )
-    null_int = F.lit(None).cast("int")
-    null_pct = F.lit(None).cast("double")
-    outcome = _share(base.groupBy("is_overturned").agg(F.count(F.lit(1)).alias("n"))).select(
-        F.lit("outcome").alias("section"), F.lit(None).cast("string").alias("challenger_position"),
-        "is_overturned", null_int.alias("bin"), "n", "percent",
-    )
-    role = _share(
-        base.groupBy("challenger_position", "is_overturned").agg(F.count(F.lit(1)).alias("n")),
-        "challenger_position",
-    ).select(F.lit("role_outcome").alias("section"), "challenger_position", "is_overturned",
-             null_int.alias("bin"), "n", "percent")
-    sections = [outcome, role]
-    for column in ("pitch_index", "inning", "at_bat_index"):
-        hist = (
-            base.where(F.col(column).isNotNull())
-            .groupBy(column, "challenger_position")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        sections.append(hist.select(
-            F.lit(column).alias("section"), "challenger_position",
-            F.lit(None).cast("boolean").alias("is_overturned"),
-            F.col(column).cast("int").alias("bin"), "n", null_pct.alias("percent"),
-        ))
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
-    return out
+    role, outcome = F.col("challenger_position"), F.col("is_overturned")
+    no_role, no_outcome = F.lit(None).cast("string"), F.lit(None).cast("boolean")
+
+    def cell(section: str, role: Column, outcome: Column, value: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), role.alias("challenger_position"),
+                        outcome.alias("is_overturned"), value.cast("int").alias("bin"))
+
+    bins = ("pitch_index", "inning", "at_bat_index")
+    cells = F.array(cell("outcome", no_role, outcome, F.lit(None)),
+                    cell("role_outcome", role, outcome, F.lit(None)),
+                    *[cell(c, role, no_outcome, F.col(c)) for c in bins])
+    is_histogram = F.col("section").isin(*bins)
+    counts = (
+        with_role(challenges).select(F.explode(cells).alias("cell")).select("cell.*")
+        .where(~is_histogram | F.col("bin").isNotNull())
+        .groupBy("section", "challenger_position", "is_overturned", "bin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return _share(counts, "section", "challenger_position").withColumn(
+        "percent", F.when(~is_histogram, F.col("percent")))
 
 
 def _most_common(pairs: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
@@ -157,26 +147,29 @@ def _most_common(pairs: DataFrame, group: list[str], value: str, out: str) -> Da
 
 
 def challenger_summary(challenges: DataFrame) -> DataFrame:
-    """Per challenger id: name and role most often seen, counts and rate."""
-    rows = with_role(challenges.where(F.col("challenger_id").isNotNull()))
-    totals = rows.groupBy("challenger_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        count_true("is_overturned").alias("n_overturned"),
-        F.count(F.when(F.col("is_overturned").isNull(), F.lit(1))).alias("n_unresolved"),
-    )
-    names = (
-        rows.where(F.col("challenger_name").isNotNull())
-        .groupBy("challenger_id", "challenger_name").agg(F.count(F.lit(1)).alias("cnt"))
+    """Per challenger id: name and role most often seen, counts and rate.
+
+    One scan: rows are first counted per (id, name, role); names and roles are
+    then ranked over those few rows of each id. Ties go to the first in order.
+    """
+    seen = (
+        with_role(challenges.where(F.col("challenger_id").isNotNull()))
+        .groupBy("challenger_id", "challenger_name", "challenger_position")
+        .agg(*outcome_stats())
     )
-    top_name = _most_common(names, ["challenger_id"], "challenger_name", "challenger_name")
-    roles = rows.groupBy("challenger_id", "challenger_position").agg(F.count(F.lit(1)).alias("cnt"))
-    # Role ties go to batter, catcher, pitcher: alphabetical, so min works.
-    top_role = _most_common(roles, ["challenger_id"], "challenger_position", "role")
+    name_n = F.sum("n").over(Window.partitionBy("challenger_id", "challenger_name"))
+    role_n = F.sum("n").over(Window.partitionBy("challenger_id", "challenger_position"))
+    ranked = seen.repartition("challenger_id").withColumns({"name_n": name_n, "role_n": role_n})
+    named = F.col("challenger_name").isNotNull()
     return (
-        totals.join(top_name, "challenger_id", "left")
-        .join(top_role, "challenger_id", "left")
-        .select("challenger_id", "challenger_name", "role", "n", "n_overturned", "n_unresolved",
-                ratio("n_overturned", "n").alias("rate"))
+        ranked.groupBy("challenger_id")
+        .agg(
+            F.min(F.when(named, F.struct(-F.col("name_n"), "challenger_name")))["challenger_name"]
+            .alias("challenger_name"),
+            F.min(F.struct(-F.col("role_n"), "challenger_position"))["challenger_position"].alias("role"),
+            *[F.sum(c).alias(c) for c in ("n", "n_overturned", "n_unresolved")],
+        )
+        .withColumn("rate", ratio("n_overturned", "n"))
     )
 
 
@@ -198,6 +191,17 @@ def team_challenge_summary(challenges: DataFrame, teams: DataFrame) -> DataFrame
     )
 
 
+def team_usage_by_inning(challenges: DataFrame, teams: DataFrame) -> DataFrame:
+    """When each team spends its challenges: counts per inning and half, with their share."""
+    used = challenges.groupBy("challenging_team", "inning", "half_inning").agg(
+        F.count(F.lit(1)).alias("n"), count_true("is_overturned").alias("n_overturned"))
+    total = F.sum("n").over(Window.partitionBy("challenging_team"))
+    names = teams.select(F.col("team_id").alias("challenging_team"), "team_name")
+    return used.withColumn("share", ratio(F.col("n"), total)).join(
+        F.broadcast(names), "challenging_team", "left"
+    ).select("challenging_team", "inning", "half_inning", "team_name", "n", "n_overturned", "share")
+
+
 def grouped_rates(challenges: DataFrame, *group: str) -> DataFrame:
     """n, n_overturned, n_unresolved and rate per group (NULLs are groups)."""
     return challenges.groupBy(*group).agg(*outcome_stats()).withColumn(
@@ -359,11 +363,11 @@ def unresolved_challenges(challenges: DataFrame) -> DataFrame:
     )
 
 
-def distinct_challengers_approx(challenges: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_challengers_approx(challenges: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct challengers per team and role.
 
-    ``rsd`` 0.02 keeps the estimate well inside a 5% error band while the
-    sketch stays a few kilobytes per group.
+    A relative standard deviation of 0.01 keeps every group's estimate inside a
+    5% error band while the sketch stays a few kilobytes per group.
     """
     return (
         with_role(challenges)
@@ -412,19 +416,18 @@ def challenges_per_game(ledger: DataFrame, challenges: DataFrame) -> DataFrame:
 
 
 def home_away_overturns(ledger: DataFrame, challenges: DataFrame) -> DataFrame:
-    games = ledger.select("game_pk", "home_team_id", "away_team_id")
-    joined = challenges.select("game_pk", "challenging_team", "half_inning", "is_overturned").join(
-        games, "game_pk"
-    )
+    """Challenges of home and away teams by half inning, counted per game before the ledger is joined."""
+    per_game = challenges.groupBy("game_pk", "challenging_team", "half_inning").agg(
+        F.count(F.lit(1)).alias("n"), count_true("is_overturned").alias("n_overturned"))
     side = (
         F.when(F.col("challenging_team") == F.col("home_team_id"), F.lit("home"))
         .when(F.col("challenging_team") == F.col("away_team_id"), F.lit("away"))
         .otherwise(F.lit("other"))
     )
     return (
-        joined.withColumn("side", side)
-        .groupBy("side", "half_inning")
-        .agg(F.count(F.lit(1)).alias("n"), count_true("is_overturned").alias("n_overturned"))
+        per_game.join(ledger.select("game_pk", "home_team_id", "away_team_id"), "game_pk")
+        .groupBy(side.alias("side"), "half_inning")
+        .agg(F.sum("n").alias("n"), F.sum("n_overturned").alias("n_overturned"))
         .withColumn("rate", ratio("n_overturned", "n"))
     )
 
@@ -436,9 +439,11 @@ def team_challenges_per_game(teams: DataFrame, ledger: DataFrame, challenges: Da
     made = (
         challenges.select("game_pk", F.col("challenging_team").alias("team_id"), "is_overturned")
         .where(F.col("team_id").isNotNull())
+        .groupBy("game_pk", "team_id")
+        .agg(F.count(F.lit(1)).alias("n_challenges"), count_true("is_overturned").alias("n_overturned"))
         .join(ledger.select("game_pk"), "game_pk", "left_semi")
         .groupBy("team_id")
-        .agg(F.count(F.lit(1)).alias("n_challenges"), count_true("is_overturned").alias("n_overturned"))
+        .agg(F.sum("n_challenges").alias("n_challenges"), F.sum("n_overturned").alias("n_overturned"))
     )
     out = (
         teams.select("team_id", "team_name")
@@ -455,21 +460,23 @@ def team_challenges_per_game(teams: DataFrame, ledger: DataFrame, challenges: Da
 
 
 def store_integrity_check(ledger: DataFrame, challenges: DataFrame) -> DataFrame:
-    """Orphan challenges, collected games without challenges, and date mismatches."""
-    games = ledger.select("game_pk", F.col("game_date").alias("ledger_date"),
-                          F.lit(1).alias("in_ledger"))
-    per_game = challenges.select("game_pk", "game_date").join(games, "game_pk", "left")
-    # A NULL date on either side counts as a mismatch.
+    """Orphan challenges, collected games without challenges, and date mismatches.
+
+    Challenges are counted per game and date before they meet the ledger. A
+    game has at most one finding; a NULL date on either side is a mismatch.
+    """
+    stored = challenges.groupBy("game_pk", "game_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    games = ledger.select("game_pk", F.col("game_date").alias("ledger_date"), F.lit(True).alias("collected"))
     differs = F.coalesce(F.col("game_date") != F.col("ledger_date"), F.lit(True))
-    findings = per_game.groupBy("game_pk").agg(
-        F.max(F.col("in_ledger").isNull().cast("int")).alias("orphan"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(differs, F.lit(1))).alias("n_mismatch"),
-    )
-    orphans = findings.where(F.col("orphan") == 1).select(
-        F.lit("orphan_challenge").alias("kind"), "game_pk", F.col("n_rows").alias("n"))
-    mismatches = findings.where((F.col("orphan") == 0) & (F.col("n_mismatch") > 0)).select(
-        F.lit("date_mismatch").alias("kind"), "game_pk", F.col("n_mismatch").alias("n"))
-    empty = games.join(challenges.select("game_pk"), "game_pk", "left_anti").select(
-        F.lit("empty_game").alias("kind"), "game_pk", F.lit(0).cast("bigint").alias("n"))
-    return orphans.unionByName(empty).unionByName(mismatches)
+    per_game = stored.join(games, "game_pk", "full").groupBy("game_pk").agg(
+        F.max("collected").alias("collected"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(differs, F.col("n_rows")).otherwise(F.lit(0))).alias("n_differ"),
+    )
+    kind = (
+        F.when(F.col("collected").isNull(), F.lit("orphan_challenge"))
+        .when(F.col("n_rows").isNull(), F.lit("empty_game"))
+        .when(F.col("n_differ") > 0, F.lit("date_mismatch"))
+    )
+    n = F.when(kind == "date_mismatch", F.col("n_differ")).otherwise(F.coalesce("n_rows", F.lit(0)))
+    return per_game.select(kind.alias("kind"), "game_pk", n.alias("n")).where(F.col("kind").isNotNull())

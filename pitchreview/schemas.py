@@ -139,7 +139,21 @@ _PLAY = _struct(
     ("matchup", _struct(("batter", _PERSON), ("pitcher", _PERSON))),
     ("playEvents", _array(_EVENT)),
 )
-FEED = _struct(("allPlays", _array(_PLAY)), ("_corrupt", _STR))
+FEED = _struct(("allPlays", _array(_PLAY)))
+LISTED_FEED = _struct(("documents", _array(FEED)), ("_corrupt", _STR))
+# The document's text fields alone, as raw values that keep their own types.
+_RAW = T.VariantType()
+_RAW_NAME = _struct(("fullName", _RAW))
+_RAW_DESCRIBED = _struct(("description", _RAW))
+FEED_TEXTS = _struct(("allPlays", _array(_struct(
+    ("about", _struct(("halfInning", _RAW))),
+    ("matchup", _struct(("batter", _RAW_NAME), ("pitcher", _RAW_NAME))),
+    ("playEvents", _array(_struct(
+        ("type", _RAW),
+        ("details", _struct(("call", _RAW_DESCRIBED), ("type", _RAW_DESCRIBED))),
+        ("reviewDetails", _struct(("player", _RAW_NAME))),
+    ))),
+))))
 REVIEW = _struct(
     ("challengeTeamId", _LONG), ("isOverturned", _BOOL), ("player", _PERSON), ("_corrupt", _STR)
 )
@@ -157,4 +171,5 @@ SCHEDULE = _struct(
     ("_corrupt", _STR),
 )
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+                "allowSingleQuotes": "false"}

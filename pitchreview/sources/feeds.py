@@ -17,6 +17,8 @@ classified instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,34 +71,81 @@ def document_checks(doc: Column) -> Column:
     return plays_ok & ~reviews_bad
 
 
+def _every_text(doc: Column, ok: Callable[[Column], Column],
+                challenger_ok: Callable[[Column], Column]) -> Column:
+    """Whether all declared text fields of a document pass a test."""
+    def event_ok(e: Column) -> Column:
+        fields = F.array(e["type"], e["details"]["call"]["description"], e["details"]["type"]["description"])
+        return F.forall(fields, ok) & challenger_ok(e["reviewDetails"])
+
+    def play_ok(p: Column) -> Column:
+        fields = F.array(p["about"]["halfInning"], p["matchup"]["batter"]["fullName"],
+                         p["matchup"]["pitcher"]["fullName"])
+        return F.forall(fields, ok) & F.coalesce(F.forall(p["playEvents"], event_ok), F.lit(True))
+
+    return F.coalesce(F.forall(doc["allPlays"], play_ok), F.lit(True))
+
+
+def _reads_as_text(value: Column) -> Column:
+    """False for text that a number, truth value, object or list would also be read as."""
+    starts_like_value = F.ascii(value).isin([ord(c) for c in "-0123456789tf{["])
+    return ~F.coalesce(starts_like_value & value.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|[{\[].*)$"), F.lit(False))
+
+
+def _is_text(value: Column) -> Column:
+    """Whether a raw JSON value is a string or absent."""
+    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+
+
+def texts_are_strings(doc: Column, body: Column) -> Column:
+    """Whether every declared text field holds a string or nothing.
+
+    Parsing to text accepts any JSON value. Where a text could come from
+    another value, the body is read again with the fields' own types.
+    """
+    raw = F.from_json(body, S.FEED_TEXTS, S.JSON_OPTIONS)
+    return (
+        _every_text(doc, _reads_as_text, lambda review: review.isNull() | _reads_as_text(
+            parse_review(review)["player"]["fullName"]))
+        | _every_text(raw, _is_text, lambda review: _is_text(review["player"]["fullName"]))
+    )
+
+
 def parse_feeds(feeds: DataFrame) -> DataFrame:
     """Parsed landings: feed_id, game_pk, landed_at, doc, status, n_plays.
 
     ``n_plays`` counts ``allPlays`` entries of bodies that are JSON objects
     (0 when absent) and is NULL for missing and unparsable bodies.
+
+    The body is parsed as the only element of a list, so that text after the
+    document is an error too. Only bodies that look wrong are read again.
     """
-    doc = F.from_json(F.col("body"), S.FEED, S.JSON_OPTIONS)
-    parsed = feeds.select("feed_id", "game_pk", "landed_at", "body", doc.alias("doc"))
-    corrupt = F.col("doc._corrupt").isNotNull()
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
+    body = F.col("body")
+    listed = F.from_json(F.concat(F.lit('{"documents":['), body, F.lit("]}")), S.LISTED_FEED, S.JSON_OPTIONS)
+    parsed = feeds.select("feed_id", "game_pk", "landed_at", "body", listed.alias("listed"))
+    doc = F.get(F.col("listed.documents"), 0)
+    corrupt = F.col("listed._corrupt").isNotNull() | (F.array_size("listed.documents") != 1)
+    strict = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    is_object = F.coalesce(F.schema_of_variant(strict).startswith("ARRAY<OBJECT"), F.lit(False))
     status = (
-        F.when(F.col("body").isNull(), F.lit("missing"))
-        .when(F.col("doc").isNull(), F.lit("unparsable"))
+        F.when(body.isNull(), F.lit("missing"))
         .when(corrupt & ~is_object, F.lit("unparsable"))
         .when(corrupt, F.lit("invalid"))
-        .when(~document_checks(F.col("doc")), F.lit("invalid"))
+        .when(doc.isNull(), F.lit("unparsable"))
+        .when(~document_checks(doc), F.lit("invalid"))
+        .when(~texts_are_strings(doc, body), F.lit("invalid"))
         .otherwise(F.lit("valid"))
     )
     n_plays = (
         F.when(F.col("status").isin("missing", "unparsable"), F.lit(None).cast("int"))
         .when(corrupt, F.coalesce(
-            F.json_array_length(F.get_json_object(F.col("body"), "$.allPlays")), F.lit(0)))
-        .otherwise(F.coalesce(F.array_size(F.col("doc.allPlays")), F.lit(0)))
+            F.json_array_length(F.get_json_object(body, "$.allPlays")), F.lit(0)))
+        .otherwise(F.coalesce(F.array_size(doc["allPlays"]), F.lit(0)))
     )
     return (
         parsed.withColumn("status", status)
         .withColumn("n_plays", n_plays.cast("int"))
-        .drop("body")
+        .select("feed_id", "game_pk", "landed_at", doc.alias("doc"), "status", "n_plays")
     )
 
 

@@ -78,9 +78,10 @@ def _types_ok(doc) -> bool:
             return False
         for side in ("batter", "pitcher"):
             person = _get(p, "matchup", side)
-            if not _typed(person, "obj") or not _typed(_get(person, "id"), "int"):
+            if not _typed(person, "obj") or not _typed(_get(person, "id"), "int") \
+                    or not _typed(_get(person, "fullName"), "str"):
                 return False
-        if not _typed(_get(p, "about", "inning"), "int"):
+        if not _typed(_get(p, "about", "inning"), "int") or not _typed(_get(p, "about", "halfInning"), "str"):
             return False
         evs = p.get("playEvents")
         if evs is None:
@@ -90,7 +91,8 @@ def _types_ok(doc) -> bool:
         for e in evs:
             if e is None:
                 continue
-            if not isinstance(e, dict) or not _typed(e.get("index"), "int"):
+            if not isinstance(e, dict) or not _typed(e.get("index"), "int") or not _typed(e.get("type"), "str") \
+                    or not all(_typed(_get(e, "details", f, "description"), "str") for f in ("call", "type")):
                 return False
             pdata = e.get("pitchData")
             if not _typed(pdata, "obj"):
@@ -104,7 +106,8 @@ def _types_ok(doc) -> bool:
             if is_reviewed(e):
                 r = e["reviewDetails"]
                 if not (_typed(r.get("isOverturned"), "bool") and _typed(r.get("challengeTeamId"), "int")
-                        and _typed(r.get("player"), "obj") and _typed(_get(r, "player", "id"), "int")):
+                        and _typed(r.get("player"), "obj") and _typed(_get(r, "player", "id"), "int")
+                        and _typed(_get(r, "player", "fullName"), "str")):
                     return False
     return True
 
@@ -190,10 +193,10 @@ def landings(folder: str) -> list[dict]:
     return out
 
 
-def chosen_landing(rows: list[dict], latest: bool = False) -> dict[int, dict]:
+def chosen_landing(rows: list[dict], latest: bool = False, played: bool = False) -> dict[int, dict]:
     best: dict[int, dict] = {}
     for r in rows:
-        if r["status"] != "valid":
+        if r["status"] != "valid" or played and not r["n_plays"]:
             continue
         key = (r["landed_at"], r["feed_id"])
         cur = best.get(r["game_pk"])
@@ -247,6 +250,13 @@ def ingest_batch(folder: str, start: dt.date, end: dt.date) -> list[dict]:
     return out
 
 
+def role(r: dict) -> str:
+    """The challenger's role; an unknown challenger counts as the catcher."""
+    who = r["challenger_id"]
+    return "catcher" if who is None else "batter" if who == r["batter_id"] \
+        else "pitcher" if who == r["pitcher_id"] else "catcher"
+
+
 # Leaderboards -------------------------------------------------------------------
 
 def _number(text):
