@@ -10,6 +10,7 @@ the whole season, so that every job reads its tables in full.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from .session import fresh_folder
 from .sources import landed as T
 
 SEASON = (S.OPENING_DAY, S.SEASON_END)
+log = logging.getLogger(__name__)
 
 
 # Stored challenges -------------------------------------------------------
@@ -414,7 +416,9 @@ def ingest_previous_day(spark: SparkSession, folder: str, as_of=None,
 def ingest_catch_up(spark: SparkSession, folder: str, as_of=S.SEASON_END + dt.timedelta(days=1),
                     collected_at: dt.datetime | None = None) -> DataFrame:
     wh = existing_warehouse(spark, folder, "ingest-catch-up")
-    P.ingest_catch_up(spark, _landed(spark, folder), wh, as_of, collected_at or _run_time(as_of))
+    failed = P.ingest_catch_up(spark, _landed(spark, folder), wh, as_of, collected_at or _run_time(as_of))
+    for day, error in failed.items():
+        log.error("Games of %s were not collected: %s", day, str(error).splitlines()[0])
     return wh.games().drop("collected_at")
 
 

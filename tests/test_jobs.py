@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +13,17 @@ from pitchreview import catalog
 from pitchreview import schemas as S
 from pitchreview.operators import games
 from pitchreview.plans.daily import daily_refresh
-from pitchreview.plans.ingest import Landed, RangeIngest, ingest_range
+from pitchreview.plans import ingest
+from pitchreview.plans.ingest import Landed, RangeIngest, ingest_catch_up, ingest_range, missed_days
 from pitchreview.plans.leaderboard_jobs import leaderboard_backfill, leaderboard_snapshot
+from pitchreview.plans.recollect import recollect_games
 from pitchreview.plans.warehouse import Warehouse
 from pitchreview.sources import landed as T
+from pitchreview.streaming.feeds import GAME_COUNTS, count_landings, role_counts
 
 from . import brute
 from .compare import assert_same_rows, rows_of
+from .conftest import scale_folder
 
 SEASON = (dt.date(2026, 3, 26), dt.date(2026, 9, 27))
 AT = dt.datetime(2026, 9, 28, 8, 0)
@@ -223,9 +229,71 @@ def test_create_tables_keeps_existing_rows(spark, sf001):
     assert counts == {"games": ledger, "abs_challenges": stored, "savant_leaderboard": 0}
 
 
-def test_catch_up_over_unreadable_schedule_writes_nothing_and_goes_on(spark):
-    from .conftest import scale_folder
+def test_catch_up_goes_on_after_a_failed_day(spark, sf001, monkeypatch):
+    clean, wh = fresh(spark, sf001), fresh(spark, sf001)
+    days = missed_days(wh, SEASON[1] + dt.timedelta(days=1))
+    assert ingest_catch_up(spark, landed(spark, sf001), clean, SEASON[1] + dt.timedelta(days=1), AT) == {}
+    added = clean.written("games").groupBy("game_date").count().orderBy("game_date").collect()
+    bad = added[1].game_date
+    insert = Warehouse.insert_new
+
+    def fail_on_bad_day(self, name, rows):
+        if name == "abs_challenges" and not rows.where(F.col("game_date") == F.lit(bad)).isEmpty():
+            raise OSError("no space left")
+        return insert(self, name, rows)
+
+    monkeypatch.setattr(Warehouse, "insert_new", fail_on_bad_day)
+    monkeypatch.setattr(ingest, "missed_days", lambda *_: [r.game_date for r in added[:4]])
+    assert bad in days
+    assert list(ingest_catch_up(spark, landed(spark, sf001), wh, SEASON[1], AT)) == [bad]
+    assert {r.game_date for r in wh.written("games").collect()} == {r.game_date for r in added[:4]} - {bad}
+    monkeypatch.undo()
+    assert ingest_range(spark, landed(spark, sf001), wh, days[0], days[-1], AT)
+    same_rows(wh.games(), clean.games())
+    same_rows(wh.challenges(), clean.challenges())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recollection_replaces_games_with_newer_feeds(spark, scale):
+    folder = scale_folder(scale)
+    stored = {tuple(r[k] for k in S.CHALLENGE_KEY): r for r in brute.load(folder, "challenge_log")}
+    held = {key[0] for key in stored}
+    newest = brute.chosen_landing(brute.landings(folder), latest=True, played=True)
+    due = {g["game_pk"]: g["game_date"] for g in brute.load(folder, "game_ledger") if g["game_pk"] in newest
+           and (g["game_pk"] not in held or newest[g["game_pk"]]["landed_at"] > g["collected_at"])}
+    expected = {k: r for k, r in stored.items() if k[0] not in due}
+    for game, date in due.items():
+        for r in brute.first_per_key(brute.reviewed_rows(newest[game]["doc"])):
+            expected[game, r["at_bat_index"], r["pitch_index"]] = {"game_pk": game, "game_date": date, **r}
+    wh = fresh(spark, folder)
+    root = tempfile.mkdtemp(prefix="wh-")
+    after = recollect_games(spark, T.game_feeds(spark, folder), wh, root + "/1", AT)
+    columns = list(S.CHALLENGE_COLUMNS)
+    assert due and expected != stored
+    assert_same_rows(rows_of(after.challenges().toPandas(), columns),
+                     rows_of(pd.DataFrame([{c: r[c] for c in columns} for r in expected.values()]), columns))
+    assert {r.game_pk for r in after.games().where(F.col("collected_at") == F.lit(str(AT))).collect()} == set(due)
+    assert after.games().count() == wh.games().count()
+    again = recollect_games(spark, T.game_feeds(spark, folder), after, root + "/2", AT)
+    same_rows(again.challenges(), after.challenges())
+
+
+def test_each_game_is_counted_once_by_role(spark, sf001):
+    sink = tempfile.mkdtemp(prefix="counts-") + "/sink"
+    feeds = T.game_feeds(spark, sf001)
+    spark.createDataFrame([], GAME_COUNTS).write.parquet(sink)
+    split = dt.datetime(2026, 7, 1)
+    early, late = (feeds.where(F.col("landed_at") < F.lit(split)), feeds.where(F.col("landed_at") >= F.lit(split)))
+    for batch in (early, early, late):
+        count_landings(spark, batch, sink)
+    expected = Counter()
+    for feed in brute.chosen_landing(brute.landings(sf001)).values():
+        for r in brute.first_per_key(brute.reviewed_rows(feed["doc"])):
+            expected[brute.role(r), r["is_overturned"]] += 1
+    assert {(r[0], r[1]): r[2] for r in role_counts(spark, sink).collect()} == expected
 
+
+def test_catch_up_over_unreadable_schedule_writes_nothing_and_goes_on(spark):
     odd = scale_folder("odd")
     games = catalog.ingest_catch_up(spark, odd)
     ledger = T.game_ledger(spark, odd).select("game_pk").distinct()
