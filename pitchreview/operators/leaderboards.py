@@ -61,7 +61,7 @@ def leaderboard_stamp(files: DataFrame, as_of, year: int = S.LEADERBOARD_YEAR) -
 
 
 def file_verdicts(files: DataFrame, year: int = S.LEADERBOARD_YEAR, as_of=None) -> DataFrame:
-    """One row per in-scope file: its reason for rejection (NULL when accepted).
+    """One row per in-scope file: its reason for rejection (NULL when accepted) and number of records.
 
     The per-record flags are reduced per file with a partial aggregation;
     the whole file's text never leaves its own row.
@@ -76,6 +76,7 @@ def file_verdicts(files: DataFrame, year: int = S.LEADERBOARD_YEAR, as_of=None)
     flags = typed_rows(tok, "file_id").groupBy("file_id").agg(
         F.max(F.col("null_name").cast("int")).alias("any_null_name"),
         F.max(F.col("bad_number").cast("int")).alias("any_bad_number"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
     joined = heads.join(flags, "file_id", "left")
     reason = (
@@ -87,6 +88,7 @@ def file_verdicts(files: DataFrame, year: int = S.LEADERBOARD_YEAR, as_of=None)
     return joined.select(
         *FILE_COLUMNS, reason.alias("reason"),
         F.when(reason == "missing_column", F.col("missing")).alias("detail"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
     )
 
 
@@ -122,13 +124,7 @@ def leaderboard_union(files: DataFrame, as_of, year: int = S.LEADERBOARD_YEAR) -
 def leaderboard_counts(files: DataFrame, as_of, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
     """Rows offered per accepted type on one pull day, before de-duplication."""
     accepted = file_verdicts(files, year, as_of).where(F.col("reason").isNull())
-    rows = accepted_rows(files, year, as_of).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        accepted.select("file_id", "challenge_type")
-        .join(rows, "file_id", "left")
-        .groupBy("challenge_type")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_offered"))
-    )
+    return accepted.groupBy("challenge_type").agg(F.sum("n_rows").alias("n_offered"))
 
 
 def first_per_entity(rows: DataFrame) -> DataFrame:
