@@ -102,12 +102,18 @@ def _lgamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + _HALF_LOG_2PI + series - shift
 
 
-def _log_likelihood(alpha: float, beta: float, k, m, w) -> float:
-    a = np.full_like(k, alpha, dtype=float)
-    b = np.full_like(k, beta, dtype=float)
-    terms = (_lgamma(k + a) + _lgamma(m - k + b) - _lgamma(m + a + b)
-             - (_lgamma(a) + _lgamma(b) - _lgamma(a + b)))
-    return float(np.sum(w * terms))
+# Values with the number of challengers that have each.
+Histogram = tuple[np.ndarray, np.ndarray]
+
+
+def _log_likelihood(alpha: float, beta: float, won: Histogram, lost: Histogram, made: Histogram) -> float:
+    """Beta-binomial likelihood; it adds up over overturned, upheld and resolved challenges apart."""
+    def rise(start: float, counts: Histogram) -> float:
+        values, w = counts
+        base = np.full_like(values, start, dtype=float)
+        return float(np.sum(w * (_lgamma(values + base) - _lgamma(base))))
+
+    return rise(alpha, won) + rise(beta, lost) - rise(alpha + beta, made)
 
 
 def _golden(f, lo: float, hi: float, iters: int = 80) -> float:
@@ -130,20 +136,22 @@ LOG_S_RANGE = (math.log(1e-3), math.log(1e7))
 NO_SPREAD_TOTAL = 1000.0
 
 
-def overdispersed(k: np.ndarray, m: np.ndarray, w: np.ndarray, mu: float) -> bool:
+def overdispersed(won: Histogram, lost: Histogram, made: Histogram, mu: float) -> bool:
     """Whether the likelihood rises when leaving the binomial limit.
 
     With theta = 1 / (alpha + beta), the score at theta = 0 and mean mu is
     sum w * (k(k-1) / (2 mu) + (m-k)(m-k-1) / (2 (1-mu)) - m(m-1) / 2).
     When it is not positive the maximum lies at theta = 0: no spread.
     """
-    score = np.sum(w * (k * (k - 1) / (2 * mu) + (m - k) * (m - k - 1) / (2 * (1 - mu))
-                        - m * (m - 1) / 2))
-    return bool(score > 0)
+    def pairs(counts: Histogram) -> float:
+        values, w = counts
+        return float(np.sum(w * values * (values - 1)) / 2)
+
+    return pairs(won) / mu + pairs(lost) / (1 - mu) - pairs(made) > 0
 
 
-def fit_beta_prior(k: np.ndarray, m: np.ndarray, w: np.ndarray) -> tuple[float, float]:
-    """Maximum-likelihood (alpha, beta) of a beta-binomial over weighted (k, m).
+def fit_beta_prior(won: Histogram, lost: Histogram, made: Histogram) -> tuple[float, float]:
+    """Maximum-likelihood (alpha, beta) of a beta-binomial over overturned, upheld and resolved challenges.
 
     Searched as mean mu and total s = alpha + beta: for each s the best mu
     (golden section on its logit), then the best log s. When the best s runs
@@ -151,14 +159,14 @@ def fit_beta_prior(k: np.ndarray, m: np.ndarray, w: np.ndarray) -> tuple[float,
     data show no spread beyond binomial noise, and the pooled rate with
     alpha + beta = 1000 is used instead.
     """
-    pooled = float(np.sum(w * k) / np.sum(w * m))
-    if pooled <= 0.0 or pooled >= 1.0 or not overdispersed(k, m, w, pooled):
+    pooled = float(np.sum(won[0] * won[1]) / np.sum(made[0] * made[1]))
+    if pooled <= 0.0 or pooled >= 1.0 or not overdispersed(won, lost, made, pooled):
         return pooled * NO_SPREAD_TOTAL, (1 - pooled) * NO_SPREAD_TOTAL
 
     def best_mu(s: float) -> tuple[float, float]:
         def ll(t):
             mu = 1 / (1 + math.exp(-t))
-            return _log_likelihood(mu * s, (1 - mu) * s, k, m, w)
+            return _log_likelihood(mu * s, (1 - mu) * s, won, lost, made)
         t = _golden(ll, -12.0, 12.0)
         return 1 / (1 + math.exp(-t)), ll(t)
 
@@ -178,14 +186,21 @@ PRIOR = T.StructType([
 
 
 def _fit_role(pdf: pd.DataFrame) -> pd.DataFrame:
-    alpha, beta = fit_beta_prior(pdf["k"].to_numpy(float), pdf["m"].to_numpy(float),
-                                 pdf["w"].to_numpy(float))
+    def counts(kind: str) -> Histogram:
+        part = pdf[pdf["kind"] == kind]
+        return part["value"].to_numpy(float), part["w"].to_numpy(float)
+
+    alpha, beta = fit_beta_prior(counts("won"), counts("lost"), counts("made"))
     return pd.DataFrame({"challenger_position": [pdf["challenger_position"].iloc[0]],
                          "alpha": [alpha], "beta": [beta]})
 
 
 def challenger_shrunk_rates(challenges: DataFrame) -> DataFrame:
-    """Per (role, challenger): resolved challenges m, overturns k and the shrunk rate."""
+    """Per (role, challenger): resolved challenges m, overturns k and the shrunk rate.
+
+    A role's prior is fitted in one task, from three histograms instead of all
+    challengers. N challenges give each at most sqrt(2N) different values.
+    """
     pairs = (
         challenges.where(F.col("challenger_id").isNotNull())
         .withColumn("challenger_position", challenger_role())
@@ -194,7 +209,12 @@ def challenger_shrunk_rates(challenges: DataFrame) -> DataFrame:
              F.count(F.when(F.col("is_overturned"), F.lit(1))).alias("k"))
         .where(F.col("m") > 0)
     )
-    histogram = pairs.groupBy("challenger_position", "k", "m").agg(F.count(F.lit(1)).alias("w"))
+    kinds = {"won": F.col("k"), "lost": F.col("m") - F.col("k"), "made": F.col("m")}
+    values = F.array(*[F.struct(F.lit(kind).alias("kind"), v.alias("value")) for kind, v in kinds.items()])
+    histogram = (
+        pairs.select("challenger_position", F.explode(values).alias("v"))
+        .groupBy("challenger_position", "v.kind", "v.value").agg(F.count(F.lit(1)).alias("w"))
+    )
     ship_package(challenges.sparkSession)
     priors = histogram.groupBy("challenger_position").applyInPandas(_fit_role, PRIOR)
     # One prior per role: three rows, so they are broadcast to the pairs.

@@ -130,3 +130,23 @@ def test_overturn_model_predicts_unseen_games(spark):
         return -math.log(max(p if y else 1 - p, 1e-15))
 
     assert sum(loss(p, y) for p, y in known) < sum(loss(base, y) for _, y in known)
+
+
+def test_shrunk_rates(spark, folder):
+    made = defaultdict(list)
+    for r in brute.load(folder, "challenge_log"):
+        if None not in (r["challenger_id"], r["is_overturned"]):
+            made[brute.role(r), r["challenger_id"]].append(r["is_overturned"])
+    rows = catalog.challenger_shrunk_rates(spark, folder)
+    check(rows, ["challenger_position", "challenger_id", "m", "k"], [(*who, len(v), sum(v)) for who, v in made.items()])
+
+    def likelihood(role, a, b):
+        return sum(math.lgamma(sum(v) + a) + math.lgamma(len(v) - sum(v) + b) - math.lgamma(len(v) + a + b)
+                   - math.lgamma(a) - math.lgamma(b) + math.lgamma(a + b) for who, v in made.items() if who[0] == role)
+
+    found = rows.collect()
+    assert all(math.isclose(r.shrunk_rate, (r.k + r.alpha) / (r.m + r.alpha + r.beta)) for r in found)
+    for role, a, b in {(r.challenger_position, r.alpha, r.beta) for r in found}:
+        if not math.isclose(a + b, 1000):
+            assert all(likelihood(role, a * x, b * y) <= likelihood(role, a, b) + 1e-7
+                       for x, y in ((1.02, 1), (0.98, 1), (1, 1.02), (1, 0.98), (1.02, 1.02), (0.98, 0.98)))

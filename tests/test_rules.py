@@ -218,11 +218,12 @@ def test_beta_prior_is_a_likelihood_maximum():
     k = np.array([0, 1, 5, 9, 10, 2, 8], float)
     m = np.array([10, 10, 10, 10, 10, 10, 10], float)
     w = np.ones_like(k)
-    a, b = fit_beta_prior(k, m, w)
-    best = _log_likelihood(a, b, k, m, w)
+    counts = (k, w), (m - k, w), (m, w)
+    a, b = fit_beta_prior(*counts)
+    best = _log_likelihood(a, b, *counts)
     for da in (0.97, 1.03):
         for db in (0.97, 1.03):
-            assert _log_likelihood(a * da, b * db, k, m, w) <= best + 1e-9
+            assert _log_likelihood(a * da, b * db, *counts) <= best + 1e-9
     # No spread at all: the pooled rate with alpha + beta = 1000.
-    a, b = fit_beta_prior(np.array([5, 5, 5], float), np.array([10, 10, 10], float), np.ones(3))
+    a, b = fit_beta_prior(*[(np.full(3, v), np.ones(3)) for v in (5.0, 5.0, 10.0)])
     assert abs(a - 500) < 1e-6 and abs(b - 500) < 1e-6
