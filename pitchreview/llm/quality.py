@@ -3,7 +3,7 @@
 Lines that many documents of a host share, such as menus and notices, are
 removed, and documents that lose most of their words with them are rejected.
 Copies of a document would make all its lines look like that, so documents
-whose words have the same least hash count once.
+with the same words in the same order count once.
 
 All steps are DataFrame functions. The counting of repeated windows sorts and
 compares arrays within a row, and only for texts that repeat a window.
@@ -28,7 +28,8 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 20, max_repeat_percent
     """``docs`` without lines that too many documents of a host share, and whether each is ``kept``.
 
     A line goes if more than ``max_docs`` documents of its host and more than
-    ``max_share`` of them have it. A document is kept unless it has under
+    ``max_share`` of them have it; documents that differ only in case and white
+    space count once. A document is kept unless it has under
     ``min_words`` words, over ``max_repeat_percent`` percent of its words lie
     in repeated windows (``base_failed``), or more than ``max_lost`` of them go
     with such lines. The counts ``n_words``, ``word_chars``, ``n_symbols``,
@@ -65,7 +66,7 @@ def _line_hash(line: Column) -> Column:
 
 def _lines(rows: DataFrame) -> DataFrame:
     """Each line with a word: its place (``at``), hash and words, and its document's ``key``, ``host`` and ``sign``."""
-    sign = F.array_min(F.transform(_words(F.col("text")), lambda x: F.xxhash64(x)))
+    sign = F.xxhash64(_words(F.lower("text")))
     split = rows.select("key", "host", sign.alias("sign"), F.split("text", "\n").alias("lines"))
     return split.select("key", "host", "sign", F.posexplode("lines").alias("at", "text")).select(
         "key", "host", "sign", "at", _line_hash(F.col("text")).alias("line"),

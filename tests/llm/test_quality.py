@@ -44,6 +44,16 @@ def test_menus_go_but_copies_stay(spark):
     assert all(rows[k].text == copied for k in range(13, len(texts)))
 
 
+def test_a_menu_goes_however_short_its_pages_are(spark):
+    rng = random.Random(13)
+    menu = " ".join(f"m{k}" for k in range(200))
+    texts = [f"{menu}\n{' '.join(words(rng, 5))}" for _ in range(400)]
+    copied = " ".join(words(rng, 40))
+    texts += [copied, copied.upper(), copied.replace(" ", "  ")] * 50
+    rows = apply_quality_rules(documents(spark, texts, ["web"] * len(texts))).collect()
+    assert all((r.n_lost_words, r.kept) == ((200, False) if r.doc_id < 400 else (0, True)) for r in rows)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, {None: "a b", 1: None}, [None, None]).withColumnRenamed("lang", "key")
     docs = docs.unionByName(docs)
