@@ -14,8 +14,7 @@ from pitchreview.llm.lines import remove_common_lines
 from pitchreview.llm.mixing import mix_sources
 from pitchreview.llm.packing import pack_by_length
 from pitchreview.llm.quality import apply_quality_rules
-from pitchreview.llm.rows import durable
-from pitchreview.llm.simhash import group_near_copies, with_fingerprints
+from pitchreview.llm.simhash import drop_near_copies
 from pitchreview.llm.tokens import default_vocabulary, with_token_counts
 from pitchreview.session import fresh_folder
 
@@ -36,9 +35,7 @@ def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    marked = durable(with_fingerprints(docs.select("doc_id", "text")).select("doc_id", "fingerprint"))
-    copies = group_near_copies(marked).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return drop_near_copies(docs)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

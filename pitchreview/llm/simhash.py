@@ -57,9 +57,35 @@ def group_near_copies(marked: DataFrame, max_bits: int = 4, id_col: str = "doc_i
     id counts as the smallest. An empty table gives an empty result. The rows
     are read twice: pass fingerprints that are stored.
     """
+    rows = _with_reached(marked, filled_id(id_col), max_bits, fingerprint_col)
+    return unpacked(rows, marked.columns, {"component_id": F.when(F.col("reached") != NO_ID, F.col("reached"))})
+
+
+def drop_near_copies(docs: DataFrame, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near copies, the one with the smallest id.
+
+    A null id counts as the smallest. Of rows that share that id, any one stays,
+    the same each time. An empty table gives an empty result. ``docs`` is read
+    several times.
+    """
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("key"))
+    marked = durable(with_fingerprints(keyed.select(
+        F.col("row").getField(id_col).alias("id"), "key", F.col("row").getField(text_col).alias("text"))).drop("text"))
+    place = F.struct(filled_id("id").alias("id"), F.col("key").alias("key"))
+    rows = _with_reached(marked.select(place.alias("place"), "fingerprint"), F.col("place"), max_bits, "fingerprint")
+    # Equal rows share a key, so those that stay are told apart by their number only.
+    found = durable(rows.select(F.col("row.place.key").alias("of"), (F.col("row.place") != F.col("reached")).alias("copy"))
+                    .groupBy("of", "copy").count().filter("copy or count > 1").select("of", "copy"))
+    single = keyed.join(found, F.col("key") == F.col("of"), "left_anti")
+    repeated = keyed.join(found.filter("not copy"), F.col("key") == F.col("of"), "left_semi").distinct()
+    return single.unionByName(repeated).select("row.*")
+
+
+def _with_reached(marked: DataFrame, place: Column, max_bits: int, fingerprint_col: str) -> DataFrame:
+    """Each ``row`` of ``marked`` with the least ``place`` that it reaches over links, its own included."""
     ship_package(marked.sparkSession)
-    smallest = durable(marked.groupBy(F.col(f"`{fingerprint_col}`").alias("print")).agg(
-        F.min(filled_id(id_col)).alias("first")))
+    smallest = durable(marked.groupBy(F.col(f"`{fingerprint_col}`").alias("print")).agg(F.min(place).alias("first")))
     roots = smallest_reachable(_links(smallest.select("print"), max_bits))
     rooted = smallest.join(roots, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("root", "print").alias("root"))
@@ -67,8 +93,7 @@ def group_near_copies(marked: DataFrame, max_bits: int = 4, id_col: str = "doc_i
     found = rooted.join(reached, "root").select("print", "reached")
     rows = marked.select(F.struct(*[F.col(f"`{c}`") for c in marked.columns]).alias("row"),
                          F.col(f"`{fingerprint_col}`").alias("print"))
-    return unpacked(rows.join(found, "print"), marked.columns,
-                    {"component_id": F.when(F.col("reached") != NO_ID, F.col("reached"))})
+    return rows.join(found, "print")
 
 
 def _fingerprint(text: str | None, width: int) -> int:

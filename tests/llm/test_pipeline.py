@@ -2,7 +2,7 @@ import random
 
 import corpus_pipeline
 from pitchreview.session import fresh_folder
-from tests.llm.made import documents, words
+from tests.llm.made import SCHEMA, documents, words
 
 
 def test_stages_take_effect(spark):
@@ -26,6 +26,16 @@ def test_stages_take_effect(spark):
     assert {r.doc_id for r in batches} <= {*range(40), 60} and all(r.batch and r.n_tokens <= r.padded_length for r in batches)
 
 
+def test_one_of_each_group_of_near_copies_stays_whatever_the_ids(spark):
+    rng = random.Random(21)
+    a, b, c, d, e = (" ".join(words(rng, 80)) for _ in range(5))
+    rows = [(None, a), (1, a), (2, a), (None, b), (3, b), (4, c), (4, c), (4, c), (5, d), (6, d), (6, e), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA).repartition(3)
+    left = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((r.text or "", r.doc_id) for r in left) == sorted(
+        [(a, None), (b, None), (c, 4), (d, 5), (e, 6), ("", None)], key=lambda x: x[0])
+
+
 def test_empty_tables_pass_through(spark):
     folder = fresh_folder(spark, "tables")
     documents(spark, {1: "x"}).limit(0).write.parquet(f"{folder}/documents.parquet")
