@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchreview.llm.clusters import cluster_vectors
 from pitchreview.llm.language import fit_languages, with_language
 from pitchreview.llm.lines import remove_common_lines
 from pitchreview.llm.mixing import mix_sources
 from pitchreview.llm.neighbours import nearest_vectors
 from pitchreview.llm.packing import pack_by_length
 from pitchreview.llm.passages import remove_repeated_passages
+from pitchreview.llm.phrases import build_phrase_index, find_phrases
 from pitchreview.llm.quality import apply_quality_rules
 from pitchreview.llm.rollups import TokenTotals
 from pitchreview.llm.rows import durable
@@ -94,3 +96,21 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("text", "source", "lang", F.lit(1).alias("sign"))
     totals.commit("documents", docs, default_vocabulary(), "byte_bpe_50k")
     return totals.totals()
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat ten consecutive words of a benchmark item, and of which items."""
+    target = fresh_folder(spark, "phrase-index")
+    build_phrase_index(_table(spark, folder, "documents").select("doc_id", "text")).write.parquet(target)
+    found = find_phrases(spark.read.parquet(target), _table(spark, folder, "benchmark"), words=10)
+    items = F.array_distinct(F.transform("matches", lambda m: m["item_id"]))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(F.transform(items, lambda i: i.cast("string"))), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "matches")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding among sixteen, how far it lies from the centroid, and a digest of that."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
