@@ -242,7 +242,8 @@ def _compared(wanted: int, same_label: bool, windows: pa.Table, rows: pa.Table)
         windows = windows.combine_chunks()
         vectors, asked = (_matrix(x.column("vector").combine_chunks()) for x in (rows, windows))
         ids, labels = (rows.column(c).to_numpy() for c in ("id", "label"))
-        own, label, low, high = (windows.column(c).to_numpy()[:, None] for c in ("anchor", "label", "low", "high"))
+        # Vectors that score below ``stop`` can't be among the best any more.
+        own, label, low, high = (windows.column(c).to_numpy()[:, None] for c in ("anchor", "label", "stop", "high"))
         step = max(1, (1 << 21) // len(ids))
         for at in range(0, len(asked), step):
             part = slice(at, at + step)
