@@ -140,7 +140,6 @@ _PLAY = _struct(
     ("playEvents", _array(_EVENT)),
 )
 FEED = _struct(("allPlays", _array(_PLAY)))
-LISTED_FEED = _struct(("documents", _array(FEED)), ("_corrupt", _STR))
 # The document's text fields alone, as raw values that keep their own types.
 _RAW = T.VariantType()
 _RAW_NAME = _struct(("fullName", _RAW))
@@ -166,10 +165,7 @@ _LISTED_GAME = _struct(
     ("status", _struct(("detailedState", _STR))),
     ("teams", _struct(("home", _SIDE), ("away", _SIDE))),
 )
-SCHEDULE = _struct(
-    ("dates", _array(_struct(("date", _STR), ("games", _array(_LISTED_GAME))))),
-    ("_corrupt", _STR),
-)
+SCHEDULE = _struct(("dates", _array(_struct(("date", _STR), ("games", _array(_LISTED_GAME))))))
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                 "allowSingleQuotes": "false"}

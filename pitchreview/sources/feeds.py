@@ -6,8 +6,8 @@ explicit schema in permissive mode, so a bad body never fails the job: it is
 classified instead.
 
 * ``missing``: the body is NULL.
-* ``unparsable``: the body is not a JSON object (empty, an HTML error page,
-  truncated text, another JSON value).
+* ``unparsable``: the body is not one JSON object (empty, an HTML error page,
+  truncated text, another JSON value, text or a second object behind it).
 * ``invalid``: a JSON object that breaks a rule the ingest relies on: a play
   without an integer ``atBatIndex``, ``about.inning``, ``about.halfInning`` or
   a ``matchup.batter`` / ``matchup.pitcher`` object, a reviewed pitch without
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from .bodies import document_of, is_one_object, is_whole, parse_body
 
 
 def review_keys(review_text: Column) -> Column:
@@ -117,19 +118,15 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     ``n_plays`` counts ``allPlays`` entries of bodies that are JSON objects
     (0 when absent) and is NULL for missing and unparsable bodies.
 
-    The body is parsed as the only element of a list, so that text after the
-    document is an error too. Only bodies that look wrong are read again.
+    Only bodies that look wrong are read again.
     """
     body = F.col("body")
-    listed = F.from_json(F.concat(F.lit('{"documents":['), body, F.lit("]}")), S.LISTED_FEED, S.JSON_OPTIONS)
-    parsed = feeds.select("feed_id", "game_pk", "landed_at", "body", listed.alias("listed"))
-    doc = F.get(F.col("listed.documents"), 0)
-    corrupt = F.col("listed._corrupt").isNotNull() | (F.array_size("listed.documents") != 1)
-    strict = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    is_object = F.coalesce(F.schema_of_variant(strict).startswith("ARRAY<OBJECT"), F.lit(False))
+    parsed = feeds.select("feed_id", "game_pk", "landed_at", "body", parse_body(body, S.FEED).alias("parsed"))
+    doc = document_of(F.col("parsed"))
+    corrupt = ~is_whole(F.col("parsed"))
     status = (
         F.when(body.isNull(), F.lit("missing"))
-        .when(corrupt & ~is_object, F.lit("unparsable"))
+        .when(corrupt & ~is_one_object(body), F.lit("unparsable"))
         .when(corrupt, F.lit("invalid"))
         .when(doc.isNull(), F.lit("unparsable"))
         .when(~document_checks(doc), F.lit("invalid"))

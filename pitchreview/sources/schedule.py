@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from .bodies import document_of, is_whole, parse_body
 
 
 def _in_partition(sport_id: int, game_type: str) -> Column:
@@ -46,14 +47,14 @@ def parse_pages(pages: DataFrame, sport_id: int = S.SPORT_ID,
     The failure condition names the partition itself, so it holds wherever
     the optimizer places the expression relative to the partition filter.
     """
-    doc = F.from_json(F.col("body"), S.SCHEDULE, S.JSON_OPTIONS)
     parsed = regular_pages(pages, sport_id, game_type).select(
-        "page_id", "sport_id", "game_type", "landed_at", doc.alias("doc")
+        "page_id", "sport_id", "game_type", "landed_at", parse_body(F.col("body"), S.SCHEDULE).alias("parsed")
     )
-    unreadable = F.col("doc").isNull() | F.col("doc._corrupt").isNotNull()
-    checked = F.when(_in_partition(sport_id, game_type) & unreadable, _fail(
+    doc = document_of(F.col("parsed"))
+    readable = is_whole(F.col("parsed")) & doc.isNotNull()
+    checked = F.when(_in_partition(sport_id, game_type) & ~readable, _fail(
         "unreadable schedule page in the regular-season partition"
-    )).otherwise(F.col("doc"))
+    )).otherwise(doc)
     return parsed.select("page_id", "landed_at", checked.alias("doc"))
 
 

@@ -132,10 +132,11 @@ def test_collection_time_does_not_depend_on_the_session_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_counting_schedule_pages_fails_on_an_unreadable_one(spark, sf0001):
+@pytest.mark.parametrize("body", ["<html>", '{"dates": []} <html>oops', '{"dates": []}, {}', "", "null", None])
+def test_counting_schedule_pages_fails_on_an_unreadable_one(spark, sf0001, body):
     pages = T.schedule_pages(spark, sf0001)
     with pytest.raises(Exception, match="unreadable schedule page"):
-        games.schedule_scan(pages.withColumn("body", F.lit("<html>"))).count()
+        games.schedule_scan(pages.withColumn("body", F.lit(body).cast("string"))).count()
 
 
 def test_two_ranges_equal_their_union(spark, sf001):

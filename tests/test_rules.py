@@ -16,6 +16,8 @@ from pitchreview.operators import reports as R
 from pitchreview.operators.models import fit_beta_prior, _log_likelihood
 from pitchreview.sources.leaderboard import cells
 
+from . import brute
+
 LANDED = dt.datetime(2026, 4, 2, 1, 0)
 
 
@@ -67,14 +69,18 @@ def test_status_of_bad_bodies(spark):
         (8, json.dumps({"allPlays": [play(0, [], about=False)]})),
         (9, json.dumps({"allPlays": [play(0, [{"type": "pitch", "reviewDetails": FULL_REVIEW}])]})),
         (10, json.dumps({"allPlays": [play(0, [{"type": "pitch", "index": 0, "reviewDetails": {}}])]})),
-        (11, "[1, 2]"),
+        (11, "[1, 2]"), (12, '{"allPlays": []}, {}'), (13, '{"allPlays": []}]} trailing'), (14, ' \n{"allPlays": []}\n '),
+        (15, json.dumps({"allPlays": [play("7", [])]}) + ", {}"), (16, '{"allPlays": []} <html>oops'), (17, "{}, null"),
     ]
     got = {r.game_pk: (r.status, r.n_plays) for r in L.landing_status(feeds(spark, bodies)).collect()}
     assert got == {
         1: ("missing", None), 2: ("unparsable", None), 3: ("unparsable", None),
         4: ("unparsable", None), 5: ("valid", 0), 6: ("valid", 0), 7: ("invalid", 1),
         8: ("invalid", 1), 9: ("invalid", 1), 10: ("valid", 1), 11: ("unparsable", None),
+        12: ("unparsable", None), 13: ("unparsable", None), 14: ("valid", 0), 15: ("unparsable", None),
+        16: ("unparsable", None), 17: ("unparsable", None),
     }
+    assert got == {pk: brute.classify(body)[:2] for pk, body in bodies}
 
 
 def test_first_reviewed_pitch_per_key_wins(spark):
