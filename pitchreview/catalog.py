@@ -326,7 +326,7 @@ def leaderboard_append(spark: SparkSession, folder: str, as_of=None,
     """
     as_of = as_of or latest_pull_day(spark, folder, year)
     wh = Warehouse(spark, fresh_folder(spark, "leaderboard-append")).load_existing(leaderboard=stored)
-    wh.insert_new("savant_leaderboard", LB.snapshot_rows(T.leaderboard_files(spark, folder), as_of, year))
+    wh.insert_new("savant_leaderboard", LB.snapshot_rows(T.leaderboard_files(spark, folder), as_of, year).checkpoint())
     return wh.written("savant_leaderboard")
 
 

@@ -60,36 +60,43 @@ def leaderboard_stamp(files: DataFrame, as_of, year: int = S.LEADERBOARD_YEAR) -
     )
 
 
-def file_verdicts(files: DataFrame, year: int = S.LEADERBOARD_YEAR, as_of=None) -> DataFrame:
-    """One row per in-scope file: its reason for rejection (NULL when accepted) and number of records.
+def file_records(files: DataFrame, year: int = S.LEADERBOARD_YEAR, as_of=None) -> DataFrame:
+    """The typed records of in-scope files, with all that decides on a file.
 
-    The per-record flags are reduced per file with a partial aggregation;
-    the whole file's text never leaves its own row.
+    A file whose records can't be used has one row without a row_no. Rows and
+    verdicts of a snapshot both follow from these, so that jobs which need both
+    store them and read each file's text once.
     """
     scoped = _on_day(in_scope(files, year), as_of).select(*FILE_COLUMNS, "csv_text")
-    tok = tokenised(scoped)
-    heads = tok.select(
-        *FILE_COLUMNS,
-        "readable",
-        F.when(F.col("readable"), first_missing_column(F.col("names"))).alias("missing"),
-    )
-    flags = typed_rows(tok, "file_id").groupBy("file_id").agg(
-        F.max(F.col("null_name").cast("int")).alias("any_null_name"),
-        F.max(F.col("bad_number").cast("int")).alias("any_bad_number"),
-        F.count(F.lit(1)).alias("n_rows"),
+    tok = tokenised(scoped).withColumn("missing", F.when(F.col("readable"), first_missing_column(F.col("names"))))
+    return typed_rows(tok, *FILE_COLUMNS, "readable", "missing", every_file=True)
+
+
+def verdicts_of(records: DataFrame) -> DataFrame:
+    """One row per file: its reason for rejection (NULL when accepted) and number of records.
+
+    The per-record flags are reduced per file with a partial aggregation.
+    """
+    flags = records.groupBy(*FILE_COLUMNS).agg(
+        F.max("readable").alias("readable"),
+        F.max("missing").alias("missing"),
+        F.max("null_name").alias("any_null_name"),
+        F.max("bad_number").alias("any_bad_number"),
+        F.count("row_no").alias("n_rows"),
     )
-    joined = heads.join(flags, "file_id", "left")
     reason = (
         F.when(~F.col("readable"), F.lit("unreadable"))
         .when(F.col("missing").isNotNull(), F.lit("missing_column"))
-        .when(F.col("any_null_name") == 1, F.lit("null_name"))
-        .when(F.col("any_bad_number") == 1, F.lit("bad_number"))
+        .when(F.col("any_null_name"), F.lit("null_name"))
+        .when(F.col("any_bad_number"), F.lit("bad_number"))
     )
-    return joined.select(
+    return flags.select(
         *FILE_COLUMNS, reason.alias("reason"),
-        F.when(reason == "missing_column", F.col("missing")).alias("detail"),
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-    )
+        F.when(reason == "missing_column", F.col("missing")).alias("detail"), "n_rows")
+
+
+def file_verdicts(files: DataFrame, year: int = S.LEADERBOARD_YEAR, as_of=None) -> DataFrame:
+    return verdicts_of(file_records(files, year, as_of))
 
 
 def leaderboard_rejects(files: DataFrame, as_of, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
@@ -99,22 +106,26 @@ def leaderboard_rejects(files: DataFrame, as_of, year: int = S.LEADERBOARD_YEAR)
     )
 
 
-def accepted_rows(files: DataFrame, year: int = S.LEADERBOARD_YEAR, as_of=None) -> DataFrame:
+def accepted_of(records: DataFrame) -> DataFrame:
     """Rows of accepted files, stamped with each file's pull date.
 
     Rejection is decided from flags in the same rows, with a window over one
     file's records: no second parse of the text and no join back to it.
     """
-    rows = conformed_rows(files, year, as_of)
     per_file = Window.partitionBy("file_id")
     return (
-        rows.withColumn("file_clean", F.min(F.col("is_clean").cast("int")).over(per_file))
+        records.where(F.col("row_no").isNotNull())
+        .withColumn("file_clean", F.min(F.col("is_clean").cast("int")).over(per_file))
         .where(F.col("file_clean") == 1)
         .select("file_id", "row_no", "pulled_date", "challenge_type", "landed_at",
                 *S.LEADERBOARD_COLUMNS)
     )
 
 
+def accepted_rows(files: DataFrame, year: int = S.LEADERBOARD_YEAR, as_of=None) -> DataFrame:
+    return accepted_of(conformed_rows(files, year, as_of))
+
+
 def leaderboard_union(files: DataFrame, as_of, year: int = S.LEADERBOARD_YEAR) -> DataFrame:
     rows = accepted_rows(files, year, as_of)
     return rows.select("file_id", "row_no", F.lit(as_of).cast("date").alias("pulled_date"),

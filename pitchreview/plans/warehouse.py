@@ -1,4 +1,4 @@
-"""The warehouse: three keyed tables plus two reject tables, as Parquet folders.
+"""The warehouse: three keyed tables plus three reject tables, as Parquet folders.
 
 ``games`` (the ledger, key game_pk), ``abs_challenges`` (key game_pk,
 at_bat_index, pitch_index; partitioned by game_date) and
@@ -6,6 +6,9 @@ at_bat_index, pitch_index; partitioned by game_date) and
 partitioned by pulled_date). Parquet has no primary keys, so every append
 is insert-if-absent: a left anti join on the key against what is stored,
 with one writer at a time. Stored rows are never rewritten.
+
+A batch is compared with stored rows of its own games, files or pull days
+only: the rest is left out by its files' statistics or folders, and then by id.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "abs_challenges": (S.CHALLENGES, "game_date"),
     "savant_leaderboard": (S.LEADERBOARD, "pulled_date"),
     "game_rejects": (S.GAME_REJECTS, None),
+    "feed_rejects": (S.FEED_REJECTS, None),
     "leaderboard_rejects": (S.FILE_REJECTS, None),
 }
 KEYS = {
@@ -32,8 +36,11 @@ KEYS = {
     "abs_challenges": S.CHALLENGE_KEY,
     "savant_leaderboard": S.LEADERBOARD_KEY,
     "game_rejects": ("game_pk", "n_landings", "reason"),
+    "feed_rejects": ("feed_id",),
     "leaderboard_rejects": ("file_id",),
 }
+# Up to this many games, files or days of a batch are sent to all tasks.
+BROADCAST_IDS = 1_000_000
 
 
 @dataclass
@@ -89,7 +96,8 @@ class Warehouse:
     def leaderboard(self) -> DataFrame:
         return self.table("savant_leaderboard")
 
-    def _write(self, name: str, rows: DataFrame) -> None:
+    def fill(self, name: str, rows: DataFrame) -> None:
+        """Write rows with new, unique keys, without comparing them with stored ones."""
         schema, part = TABLES[name]
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         if part:
@@ -99,16 +107,30 @@ class Warehouse:
             typed = typed.repartitionByRange(part, *key)
         typed.write.mode("append").partitionBy(*([part] if part else [])).parquet(self.path(name))
 
-    def insert_new(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append rows whose key is not stored yet; returns the rows offered for writing.
+    def stored_beside(self, name: str, rows: DataFrame) -> DataFrame | None:
+        """Keys of the stored rows that share their first key column with ``rows``; None if there are no rows.
 
-        The anti join is planned against the files present before the write,
-        so rows offered twice in one call must already be unique per key.
+        Its range is a plain filter, which skips files and folders. A batch may
+        span a wide range, for instance with a relisted game, so that the values
+        themselves are compared next, if they are few enough to send to all tasks.
+        """
+        lead, key = KEYS[name][0], list(KEYS[name])
+        offered = rows.select(lead).distinct()
+        span = offered.agg(F.min(lead).alias("low"), F.max(lead).alias("high"), F.count(lead).alias("n")).first()
+        if not span.n:
+            return None
+        near = self.table(name).select(*key).where(F.col(lead).between(F.lit(span.low), F.lit(span.high)))
+        return near.join(F.broadcast(offered), lead, "left_semi") if 1 < span.n <= BROADCAST_IDS else near
+
+    def insert_new(self, name: str, rows: DataFrame) -> None:
+        """Append rows whose key is not stored yet.
+
+        ``rows`` are read more than once, so they should come from a stored table
+        or a checkpoint. Rows offered in one call must be unique per key.
         """
-        key = list(KEYS[name])
-        fresh = rows.join(self.table(name).select(*key), key, "left_anti")
-        self._write(name, fresh)
-        return fresh
+        stored = self.stored_beside(name, rows)
+        if stored is not None:
+            self.fill(name, rows.join(stored, list(KEYS[name]), "left_anti"))
 
     def load_existing(self, games: DataFrame | None = None,
                       challenges: DataFrame | None = None,

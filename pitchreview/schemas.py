@@ -111,6 +111,9 @@ GAME_REJECTS = _struct(
     ("game_pk", _LONG), ("game_date", _DATE), ("n_landings", _INT), ("reason", _STR),
     ("rejected_at", _TS),
 )
+FEED_REJECTS = _struct(
+    ("feed_id", _LONG), ("game_pk", _LONG), ("landed_at", _TS), ("reason", _STR), ("rejected_at", _TS),
+)
 FILE_REJECTS = _struct(
     ("file_id", _LONG), ("pulled_date", _DATE), ("challenge_type", _STR), ("reason", _STR),
     ("detail", _STR), ("rejected_at", _TS),

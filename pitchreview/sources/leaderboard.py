@@ -83,16 +83,17 @@ def header_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def data_records(tok: DataFrame, *keep: str) -> DataFrame:
-    """One row per data record: row_no from 1 and the record's field texts."""
+def data_records(tok: DataFrame, *keep: str, every_file: bool = False) -> DataFrame:
+    """One row per data record: row_no from 1 and the record's field texts.
+
+    With ``every_file``, a file without records has one row, whose row_no is NULL.
+    """
     # Outer explode filtered on its output keeps the tokenising regex from
     # being pushed (and run again) below the explode.
-    return (
-        tok.select(*keep, F.posexplode_outer(F.col("data")).alias("p", "record"))
-        .where(F.col("p").isNotNull())
-        .select(*keep, (F.col("p") + 1).cast("int").alias("row_no"),
-                split_fields(F.col("record")).alias("fields"))
-    )
+    rows = tok.select(*keep, F.posexplode_outer(F.col("data")).alias("p", "record"))
+    if not every_file:
+        rows = rows.where(F.col("p").isNotNull())
+    return rows.select(*keep, (F.col("p") + 1).cast("int").alias("row_no"), split_fields(F.col("record")).alias("fields"))
 
 
 def cells(files: DataFrame) -> DataFrame:
@@ -118,17 +119,18 @@ def _cell(column: str) -> Column:
     return missing_to_null(F.try_element_at(F.col("fields"), pos))
 
 
-def typed_rows(tok: DataFrame, *keep: str) -> DataFrame:
+def typed_rows(tok: DataFrame, *keep: str, every_file: bool = False) -> DataFrame:
     """Data records of files that have every wanted column, typed.
 
     Adds ``bad_number`` (a present value that is not a number) and
-    ``null_name`` per record, and ``is_clean`` when neither holds.
+    ``null_name`` per record, and ``is_clean`` when neither holds. With
+    ``every_file``, a file without such records has one row, whose row_no is NULL.
     """
     # Files lacking a wanted column give no records: their data array is emptied
     # in place rather than filtered, for the same reason as above.
     complete = tok.withColumn("data", F.when(
         F.col("readable") & first_missing_column(F.col("names")).isNull(), F.col("data")))
-    rows = data_records(complete, *keep, "names")
+    rows = data_records(complete, *keep, "names", every_file=every_file)
     texts = {c: _cell(c) for c in S.LEADERBOARD_COLUMNS}
     typed = [texts[c].alias(c) for c in S.LEADERBOARD_TEXT]
     typed += [round_count(texts[c]).alias(c) for c in S.LEADERBOARD_COUNTS]
@@ -138,7 +140,7 @@ def typed_rows(tok: DataFrame, *keep: str) -> DataFrame:
     for c in numeric:
         bad = bad | (texts[c].isNotNull() & parse_decimal(texts[c]).isNull())
     out = rows.select(*keep, "row_no", *typed, bad.alias("bad_number"),
-                      texts["entity_name"].isNull().alias("null_name"))
+                      (texts["entity_name"].isNull() & F.col("row_no").isNotNull()).alias("null_name"))
     ordered = [c for c in S.LEADERBOARD_COLUMNS]
     return out.select(*keep, "row_no", *ordered, "bad_number", "null_name",
                       (~F.col("bad_number") & ~F.col("null_name")).alias("is_clean"))
