@@ -238,10 +238,26 @@ def earliest(rows: list[dict]) -> dict[int, dict]:
     return best
 
 
-def ingest_batch(folder: str, start: dt.date, end: dt.date) -> list[dict]:
+def new_games(folder: str, start: dt.date = dt.date.min, end: dt.date = dt.date.max) -> dict[int, dict]:
+    """Games listed in a range that the ledger doesn't hold, each by its earliest listing."""
     ledger = {g["game_pk"] for g in load(folder, "game_ledger")}
-    listed = [r for r in listings(folder) if start <= r["game_date"] <= end and r["game_pk"] not in ledger]
-    games = earliest(listed)
+    return earliest([r for r in listings(folder) if start <= r["game_date"] <= end and r["game_pk"] not in ledger])
+
+
+def landing_rejects(folder: str) -> list[dict]:
+    """Landings of new games that aren't valid and come before the game's first valid one."""
+    games, rows = new_games(folder), landings(folder)
+    chosen = chosen_landing(rows)
+
+    def up(f):
+        used = chosen.get(f["game_pk"])
+        return used is None or (f["landed_at"], f["feed_id"]) < (used["landed_at"], used["feed_id"])
+
+    return [{**f, "reason": f["status"]} for f in rows if f["game_pk"] in games and f["status"] != "valid" and up(f)]
+
+
+def ingest_batch(folder: str, start: dt.date, end: dt.date) -> list[dict]:
+    games = new_games(folder, start, end)
     chosen = chosen_landing([f for f in landings(folder) if f["game_pk"] in games])
     out = []
     for pk, f in chosen.items():

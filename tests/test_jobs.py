@@ -19,7 +19,7 @@ from pitchreview.plans.leaderboard_jobs import leaderboard_backfill, leaderboard
 from pitchreview.plans.recollect import recollect_games
 from pitchreview.plans.warehouse import Warehouse
 from pitchreview.sources import landed as T
-from pitchreview.streaming.feeds import GAME_COUNTS, count_landings, role_counts
+from pitchreview.streaming.feeds import GAME_COUNTS, count_landings, ingest_landings, role_counts
 
 from . import brute
 from .compare import assert_same_rows, rows_of
@@ -178,13 +178,90 @@ def test_ledger_gets_accepted_games_even_without_challenges(spark, sf001):
     assert reasons <= {"missing", "unparsable", "invalid"}
 
 
-def test_previous_day_only_takes_that_day(spark, sf001):
+def stored_and(folder, start, end):
+    """The stored challenges and those that a range ingest adds, in table order."""
+    rows = brute.load(folder, "challenge_log") + brute.ingest_batch(folder, start, end)
+    return rows_of(pd.DataFrame(rows, columns=S.CHALLENGE_COLUMNS), list(S.CHALLENGE_COLUMNS))
+
+
+def busiest_day(folder):
+    """A day with several new games whose challenges are not stored yet."""
+    return Counter(r["game_date"] for r in brute.ingest_batch(folder, *SEASON)).most_common(1)[0][0]
+
+
+def test_previous_day_takes_that_day(spark, sf001):
+    day = busiest_day(sf001)
+    found = catalog.ingest_previous_day(spark, sf001, day + dt.timedelta(days=1))
+    expected = stored_and(sf001, day, day)
+    assert len(expected) > len(brute.load(sf001, "challenge_log"))
+    assert_same_rows(rows_of(found.toPandas(), list(S.CHALLENGE_COLUMNS)), expected)
+
+
+def test_season_to_date_ends_with_the_given_day(spark, sf001):
+    day = busiest_day(sf001)
+    found = catalog.ingest_season_to_date(spark, sf001, day)
+    expected = stored_and(sf001, SEASON[0], day)
+    assert len(expected) < len(stored_and(sf001, *SEASON))
+    assert_same_rows(rows_of(found.toPandas(), list(S.CHALLENGE_COLUMNS)), expected)
+
+
+def test_daily_refresh_adds_a_day_to_each_table(spark, sf001):
+    day = catalog.latest_pull_day(spark, sf001)
+    before = day - dt.timedelta(days=1)
+    counts = {r.table_name: r.n_rows for r in catalog.daily_refresh(spark, sf001).collect()}
+    games = brute.new_games(sf001, before, before)
+    assert counts == {
+        "games": len(brute.load(sf001, "game_ledger")) + len(games.keys() & brute.chosen_landing(brute.landings(sf001)).keys()),
+        "abs_challenges": len(stored_and(sf001, before, before)),
+        "savant_leaderboard": sum(k[0] == day for k in brute.leaderboard_backfill(sf001)),
+    }
+
+
+def test_daily_refresh_takes_no_leaderboards_after_an_unreadable_schedule(spark, sf001):
+    wh, day = fresh(spark, seed=False), catalog.latest_pull_day(spark, sf001)
+    broken = Landed(T.schedule_pages(spark, sf001).withColumn("body", F.lit("<html>")), T.game_feeds(spark, sf001))
+    with pytest.raises(Exception, match="unusable schedule"):
+        daily_refresh(spark, broken, T.leaderboard_files(spark, sf001), wh, day, AT)
+    assert wh.leaderboard().count() == 0
+
+
+def test_appends_read_only_stored_rows_beside_the_batch(spark, sf001):
     wh = fresh(spark, sf001)
-    as_of = catalog.next_collection_day(spark, sf001)
-    day = as_of - dt.timedelta(days=1)
-    run = RangeIngest(spark, landed(spark, sf001), wh, day, day, AT).prepare()
-    dates = {r.game_date for r in run.batch().select("game_date").distinct().collect()}
-    assert dates <= {day}
+    plan = wh.stored_beside("abs_challenges", wh.challenges().where("game_pk % 3 = 0").checkpoint())
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("GreaterThanOrEqual(game_pk,") == text.count("FileScan parquet") == 2
+    assert {r.game_pk % 3 for r in plan.collect()} == {0}
+    day = catalog.latest_pull_day(spark, sf001)
+    leaderboard_snapshot(spark, T.leaderboard_files(spark, sf001), wh, day)
+    text = wh.stored_beside("savant_leaderboard", wh.leaderboard())._jdf.queryExecution().executedPlan().toString()
+    assert f">= {day}" in text.split("PartitionFilters: [")[1]
+    assert wh.stored_beside("games", wh.games().limit(0)) is None
+
+
+def test_every_rejected_landing_is_recorded_once(spark, sf001):
+    """Batches by landing time; the third is given twice, as after a stop."""
+    wh, feeds, pages = fresh(spark, sf001), T.game_feeds(spark, sf001), T.schedule_pages(spark, sf001)
+    for low, high in [("2026-01", "2026-06"), ("2026-06", "2026-08"), ("2026-08", "2026-09"), ("2026-08", "2026-09"), ("2026-09", "2027")]:
+        month = F.date_format("landed_at", "yyyy-MM")
+        ingest_landings(spark, feeds.where((month >= low) & (month < high)), pages, wh, AT)
+    columns = ["feed_id", "game_pk", "landed_at", "reason"]
+    expected = rows_of(pd.DataFrame(brute.landing_rejects(sf001)), columns)
+    assert {r[3] for r in expected} == {"invalid", "unparsable"}
+    assert_same_rows(rows_of(wh.table("feed_rejects").toPandas(), columns), expected)
+    same_rows(wh.challenges(), catalog.ingest_range(spark, sf001))
+
+
+def test_bad_landings_of_a_game_are_all_kept_until_a_valid_one(spark, sf0001):
+    """Made-up bodies for a listed game that hasn't been collected."""
+    wh = fresh(spark, sf0001)
+    game = next(iter(brute.new_games(sf0001)))
+    bodies = [[None], ["<html>"], ['{"allPlays": [{}]}', "{}", "<html>"], ["<html>"]]
+    for k, batch in enumerate(bodies):
+        rows = [(10 * k + i, game, dt.datetime(2026, 5, 1 + k, i), body) for i, body in enumerate(batch)]
+        landings = spark.createDataFrame(rows, "feed_id long, game_pk long, landed_at timestamp_ntz, body string")
+        ingest_landings(spark, landings, T.schedule_pages(spark, sf0001), wh, AT)
+    found = {(r.feed_id, r.reason) for r in wh.table("feed_rejects").collect()}
+    assert found == {(0, "missing"), (10, "unparsable"), (20, "invalid")}
 
 
 def test_leaderboard_snapshot_repeat_and_backfill(spark, sf001):
@@ -202,15 +279,6 @@ def test_leaderboard_snapshot_repeat_and_backfill(spark, sf001):
     assert back.leaderboard().count() == len(expected)
 
 
-def test_daily_refresh_on_empty_warehouse(spark, sf001):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-empty-") + "/store")
-    day = catalog.latest_pull_day(spark, sf001)
-    counts = {r.table_name: r.n_rows for r in
-              daily_refresh(spark, landed(spark, sf001), T.leaderboard_files(spark, sf001), wh, day, AT).collect()}
-    assert set(counts) == {"games", "abs_challenges", "savant_leaderboard"}
-    assert counts["savant_leaderboard"] > 0
-
-
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
