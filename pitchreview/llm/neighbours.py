@@ -37,7 +37,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots:
     id; a query's own id is left out. ``pivots`` vectors, chosen by hash, span
     the index, and a vector is represented by its ``order`` nearest and posted
     under the ``posted`` first of them. The best ``compared`` share of each
-    list, and at least 50 entries, are compared exactly.
+    list, and at least 200 entries, are compared exactly.
 
     Rows take no part if their id is null, or if their vector is null, zero, of
     another length than most, or holds a null or non-finite number. Rows that
@@ -136,7 +136,7 @@ def _searched(k: int, pivots: int, compared: float, queries: pa.Table, entries:
         vectors, orders = _matrix(entries.column("vector")), np.ascontiguousarray(_matrix(entries.column("nearest")))
         ids = entries.column("ids").to_pylist()
         asked = queries.column("ids").to_pylist()
-        taken = min(len(ids), max(50, int(compared * len(ids))))
+        taken = min(len(ids), max(200, int(compared * len(ids))))
         for own, vector, order in zip(asked, _matrix(queries.column("vector")), _matrix(queries.column("nearest"))):
             near = np.argpartition(_footrule(order, orders, pivots), taken - 1)[:taken]
             score = np.sqrt(((vectors[near] - vector)**2).sum(1))

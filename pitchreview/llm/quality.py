@@ -23,13 +23,15 @@ _WINDOW = 8
 
 
 def apply_quality_rules(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
-                        max_docs: int = 100, max_share: float = 0.01, max_lost: float = 0.5,
+                        min_docs: int = 5, small_share: float = 0.3, max_docs: int = 100, max_share: float = 0.01,
+                        max_lost: float = 0.5,
                         id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """``docs`` without lines that too many documents of a host share, and whether each is ``kept``.
 
-    A line goes if more than ``max_docs`` documents of its host and more than
-    ``max_share`` of them have it; documents that differ only in case and white
-    space count once. A document is kept unless it has under
+    On a small host, a line goes if more than ``small_share`` of the documents have
+    it, and more than ``min_docs``. On others, more than ``max_docs`` are enough, if
+    they are more than ``max_share`` of all. Documents that differ only in case and
+    white space count once. A document is kept unless it has under
     ``min_words`` words, over ``max_repeat_percent`` percent of its words lie
     in repeated windows (``base_failed``), or more than ``max_lost`` of them go
     with such lines. The counts ``n_words``, ``word_chars``, ``n_symbols``,
@@ -42,7 +44,7 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 20, max_repeat_percent
         "row", "id", F.coalesce("text", F.lit("")).alias("text"), F.col(f"row.`{host_col}`").alias("host"))
     rows = rows.withColumn("key", F.xxhash64("id", "text"))
     lines = durable(_lines(rows))
-    common = sent_if_small(durable(_common_lines(lines, max_docs, max_share)))
+    common = sent_if_small(durable(_common_lines(lines, min_docs, small_share, max_docs, max_share)))
     same = F.col("line").eqNullSafe(F.col("common_line")) & F.col("host").eqNullSafe(F.col("common_host"))
     lost = lines.join(common, same).dropDuplicates(["key", "at"]).groupBy("key").agg(
         F.sum("words").alias("lost"), F.collect_set("line").alias("common"))
@@ -73,12 +75,13 @@ def _lines(rows: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(WORD)).cast("long").alias("words")).filter("words > 0")
 
 
-def _common_lines(lines: DataFrame, max_docs: int, max_share: float) -> DataFrame:
+def _common_lines(lines: DataFrame, min_docs: int, small_share: float, max_docs: int, max_share: float) -> DataFrame:
     docs = lines.groupBy("host").agg(F.count_distinct("sign").alias("docs")).withColumnRenamed("host", "of")
     counts = lines.select("host", "line", "sign").distinct().groupBy("host", "line").count().filter(
-        F.col("count") > max_docs)
+        F.col("count") > min_docs)
+    limit = F.greatest(F.least(small_share * F.col("docs"), F.lit(max_docs)), max_share * F.col("docs"))
     return counts.join(docs, F.col("host").eqNullSafe(F.col("of"))).filter(
-        F.col("count") > max_share * F.col("docs")).select(
+        F.col("count") > limit).select(
         F.col("host").alias("common_host"), F.col("line").alias("common_line"))
 
 

@@ -69,7 +69,7 @@ def drop_near_copies(docs: DataFrame, max_bits: int = 4, id_col: str = "doc_id",
     several times.
     """
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                        F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("key"))
+                        F.xxhash64(*[_hashable(docs, c) for c in docs.columns]).alias("key"))
     marked = durable(with_fingerprints(keyed.select(
         F.col("row").getField(id_col).alias("id"), "key", F.col("row").getField(text_col).alias("text"))).drop("text"))
     place = F.struct(filled_id("id").alias("id"), F.col("key").alias("key"))
@@ -78,10 +78,16 @@ def drop_near_copies(docs: DataFrame, max_bits: int = 4, id_col: str = "doc_id",
     found = durable(rows.select(F.col("row.place.key").alias("of"), (F.col("row.place") != F.col("reached")).alias("copy"))
                     .groupBy("of", "copy").count().filter("copy or count > 1").select("of", "copy"))
     single = keyed.join(found, F.col("key") == F.col("of"), "left_anti")
-    repeated = keyed.join(found.filter("not copy"), F.col("key") == F.col("of"), "left_semi").distinct()
+    repeated = keyed.join(found.filter("not copy"), F.col("key") == F.col("of"), "left_semi").dropDuplicates(["key"])
     return single.unionByName(repeated).select("row.*")
 
 
+def _hashable(docs: DataFrame, column: str) -> Column:
+    """A column, or its text if it holds maps, which can't be hashed."""
+    value = F.col(f"`{column}`")
+    return F.to_json(F.struct(value)) if "map<" in docs.schema[column].dataType.simpleString() else value
+
+
 def _with_reached(marked: DataFrame, place: Column, max_bits: int, fingerprint_col: str) -> DataFrame:
     """Each ``row`` of ``marked`` with the least ``place`` that it reaches over links, its own included."""
     ship_package(marked.sparkSession)

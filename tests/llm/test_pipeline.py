@@ -11,7 +11,8 @@ def test_stages_take_effect(spark):
     texts = {k: f"{' '.join(words(rng, 90))}\n{line}" for k in [*range(40), 60]}
     texts |= {50: texts[3], 51: "too short", 52: None, 53: " ".join(["again and again it says the same"] * 30)}
     folder = fresh_folder(spark, "tables")
-    docs = documents(spark, texts, ["a"] * len(texts))
+    # Few documents of each source hold the line, so that it isn't taken for a menu.
+    docs = documents(spark, texts, [f"s{k % 9}" for k in range(len(texts))])
     docs.write.parquet(f"{folder}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:4]:
         before, docs = docs, stage(spark, docs, folder)
@@ -36,6 +37,13 @@ def test_one_of_each_group_of_near_copies_stays_whatever_the_ids(spark):
         [(a, None), (b, None), (c, 4), (d, 5), (e, 6), ("", None)], key=lambda x: x[0])
 
 
+def test_near_copies_go_from_a_table_with_maps(spark):
+    docs = documents(spark, {1: "a b c d e", 2: "a b c d e", 3: "v w x y z"}).selectExpr("*", "map('id', doc_id) AS tags")
+    docs = docs.unionByName(docs)
+    left = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.tags["id"]) for r in left) == [(1, 1), (3, 3)]
+
+
 def test_empty_tables_pass_through(spark):
     folder = fresh_folder(spark, "tables")
     documents(spark, {1: "x"}).limit(0).write.parquet(f"{folder}/documents.parquet")

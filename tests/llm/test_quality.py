@@ -54,6 +54,33 @@ def test_a_menu_goes_however_short_its_pages_are(spark):
     assert all((r.n_lost_words, r.kept) == ((200, False) if r.doc_id < 400 else (0, True)) for r in rows)
 
 
+def test_a_small_host_loses_its_menu(spark):
+    """Ninety pages share 200 words; forty others share a quote with few of them."""
+    rng = random.Random(14)
+    menu, quote = (" ".join(f"{x}{k}" for k in range(n)) for x, n in (("m", 200), ("q", 30)))
+    texts = [f"{menu}\n{' '.join(words(rng, 50))}" for _ in range(90)]
+    texts += [' '.join(words(rng, 50)) + (f"\n{quote}" if k < 8 else "") for k in range(40)]
+    rows = apply_quality_rules(documents(spark, texts, ["web"] * len(texts))).collect()
+    assert all((r.n_lost_words, r.kept) == ((200, False) if r.doc_id < 90 else (0, True)) for r in rows)
+
+
+def test_lost_words_equal_a_count_by_hand(spark):
+    rng = random.Random(15)
+    lines = [" ".join(words(rng, rng.randrange(1, 9))) for _ in range(60)]
+    texts = ["\n".join(rng.choice([lines[min(int(rng.expovariate(0.1)), 59)], lines[0].upper() + " ", "", " ".join(words(rng, 5))])
+                       for _ in range(rng.randrange(12))) for _ in range(500)]
+    hosts = [rng.choice(["a", "a", "a", "b", None]) for _ in texts]
+    limits = {"min_docs": 3, "small_share": 0.2, "max_docs": 30, "max_share": 0.05}
+    split = [[" ".join(x.lower().split()) for x in t.split("\n") if x.strip()] for t in texts]
+    lost = []
+    for host, own in zip(hosts, split):
+        others = {tuple(" ".join(x).split()): set(x) for x, h in zip(split, hosts) if h == host and x}
+        limit = max(3, min(0.2 * len(others), 30), 0.05 * len(others))
+        lost.append(sum(len(x.split()) for x in own if sum(x in o for o in others.values()) > limit))
+    rows = apply_quality_rules(documents(spark, texts, hosts), **limits).collect()
+    assert {r.doc_id: r.n_lost_words for r in rows} == dict(enumerate(lost)) and sum(lost) > 500
+
+
 def test_odd_rows(spark):
     docs = documents(spark, {None: "a b", 1: None}, [None, None]).withColumnRenamed("lang", "key")
     docs = docs.unionByName(docs)
