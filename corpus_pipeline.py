@@ -45,8 +45,13 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their number of tokens, the length they are padded to and their batch."""
-    return pack_by_length(with_token_counts(docs, default_vocabulary()))
+    """Documents with their number of tokens, the length they are padded to and their batch.
+
+    Packing reads its input twice, so the counted documents are stored first.
+    """
+    target = fresh_folder(spark, "counted")
+    with_token_counts(docs, default_vocabulary()).write.parquet(target)
+    return pack_by_length(spark.read.parquet(target))
 
 
 STAGES = [
