@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas as S
+from .operators import field_profile as FP
 from .operators import games as G
 from .operators import landings as L
 from .operators import leaderboards as LB
 from .operators import linking as LK
 from .operators import models as M
 from .operators import reports as R
+from .operators import strategy as ST
 from .operators.challenges import explode_reviews
 from .plans import daily as PD
 from .plans import ingest as P
@@ -118,6 +120,10 @@ def top_challengers(spark: SparkSession, folder: str, k: int = 10, min_n: int =
     return R.top_challengers(T.challenge_log(spark, folder), k, min_n)
 
 
+def role_rate_differences(spark: SparkSession, folder: str) -> DataFrame:
+    return R.role_rate_differences(T.challenge_log(spark, folder))
+
+
 def game_challenge_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return R.game_challenge_timeline(T.challenge_log(spark, folder))
 
@@ -202,6 +208,27 @@ def challenge_count_context(spark: SparkSession, folder: str) -> DataFrame:
     return L.challenge_count_context(T.game_feeds(spark, folder))
 
 
+def role_success_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    return L.role_success_by_count(T.game_feeds(spark, folder))
+
+
+def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return FP.feed_field_profile(T.game_feeds(spark, folder))
+
+
+def challenge_stakes(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.challenge_stakes(T.game_feeds(spark, folder))
+
+
+def challenges_run_out(spark: SparkSession, folder: str, half_width: float = 0.83, allowed: int = 2) -> DataFrame:
+    return ST.challenges_run_out(T.game_feeds(spark, folder), G.schedule_filter(T.schedule_pages(spark, folder)),
+                                 T.teams(spark, folder), half_width, allowed)
+
+
+def called_zone_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.called_zone_by_month(T.game_feeds(spark, folder), G.schedule_filter(T.schedule_pages(spark, folder)))
+
+
 def leaderboard_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return L.leaderboard_rebuild(T.game_feeds(spark, folder), T.teams(spark, folder))
 

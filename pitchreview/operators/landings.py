@@ -158,19 +158,26 @@ def live_game_state(feeds: DataFrame) -> DataFrame:
                          *[F.col(c).cast("int").alias(c) for c in payload])
 
 
-def challenge_count_context(feeds: DataFrame) -> DataFrame:
-    """Overturn rate by the ball-strike count on the challenged pitch."""
-    chosen = first_landing_reviews(feeds)
-    rows = explode_reviews(chosen, "reviews", ["game_pk"])
+def _rates_by_count(feeds: DataFrame, *by: Column) -> DataFrame:
+    """Overturn rate by the ball-strike count on the challenged pitch, and by more columns."""
+    rows = explode_reviews(first_landing_reviews(feeds), "reviews", ["game_pk"])
     count = F.from_json(F.col("count_text"), S.PITCH_COUNT)
     return (
-        rows.select(count["balls"].alias("balls"), count["strikes"].alias("strikes"), "is_overturned")
-        .groupBy("balls", "strikes")
+        rows.groupBy(*by, count["balls"].alias("balls"), count["strikes"].alias("strikes"))
         .agg(F.count(F.lit(1)).alias("n"), count_true("is_overturned").alias("n_overturned"))
         .withColumn("rate", ratio("n_overturned", "n"))
     )
 
 
+def challenge_count_context(feeds: DataFrame) -> DataFrame:
+    return _rates_by_count(feeds)
+
+
+def role_success_by_count(feeds: DataFrame) -> DataFrame:
+    """When each role should challenge: its overturn rate per ball-strike count."""
+    return _rates_by_count(feeds, challenger_role().alias("challenger_position"))
+
+
 def challenge_revisions(feeds: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored challenges that the game's latest valid landing now reports differently."""
     latest = first_landing_reviews(feeds, latest=True)
@@ -250,21 +257,25 @@ CHALLENGING_SIDES = {
 }
 
 
+def is_called_pitch(event: Column) -> Column:
+    """A pitch that the umpire called, rather than one that was hit or swung at."""
+    return (event["type"] == "pitch") & event["details"]["call"]["description"].isin("Called Strike", "Ball")
+
+
 def _called_pitches(doc: Column, half_width: float) -> Column:
     """A document's called pitches: half, call, and whether it was wrong and challenged."""
     def per_play(play: Column) -> Column:
-        called = F.filter(play["playEvents"], lambda e: (e["type"] == "pitch") & e["details"]["call"][
-            "description"].isin("Called Strike", "Ball"))
+        called = F.filter(play["playEvents"], is_called_pitch)
         return F.transform(called, lambda e: F.struct(
             play["about"]["halfInning"].alias("half"),
             e["details"]["call"]["description"].alias("call"),
-            _wrong_call(e, half_width).alias("wrong"),
+            wrong_call(e, half_width).alias("wrong"),
             is_reviewed_pitch(e).alias("challenged")))
 
     return F.flatten(F.transform(doc["allPlays"], per_play))
 
 
-def _wrong_call(event: Column, half_width: float) -> Column:
+def wrong_call(event: Column, half_width: float) -> Column:
     """Whether a called strike lay outside the zone, or a ball inside it; false if that is unknown."""
     pitch = event["pitchData"]
     x, z = pitch["coordinates"]["pX"], pitch["coordinates"]["pZ"]

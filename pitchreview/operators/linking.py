@@ -35,24 +35,24 @@ def _candidates(challenges: DataFrame, teams: DataFrame, ledger: DataFrame) -> D
     of every stored challenge with their side's team (the visitors bat in the
     top half), taken from the ledger.
     """
-    challengers = (
-        challenges.where(F.col("challenger_id").isNotNull() & F.col("challenger_name").isNotNull())
-        .select(challenger_role().alias("role"), F.col("challenger_id").alias("player_id"),
-                F.col("challenger_name").alias("player_name"), F.col("challenging_team").alias("team_id"))
-    )
-    sides = challenges.select("game_pk", "half_inning", "batter_id", "batter_name", "pitcher_id",
-                              "pitcher_name").join(
-        ledger.select("game_pk", "home_team_id", "away_team_id"), "game_pk", "left")
-    top = F.col("half_inning") == F.lit("top")
-    batters = sides.where(F.col("batter_id").isNotNull() & F.col("batter_name").isNotNull()).select(
-        F.lit("batter").alias("role"), F.col("batter_id").alias("player_id"),
-        F.col("batter_name").alias("player_name"),
-        F.when(top, F.col("away_team_id")).otherwise(F.col("home_team_id")).alias("team_id"))
-    pitchers = sides.where(F.col("pitcher_id").isNotNull() & F.col("pitcher_name").isNotNull()).select(
-        F.lit("pitcher").alias("role"), F.col("pitcher_id").alias("player_id"),
-        F.col("pitcher_name").alias("player_name"),
-        F.when(top, F.col("home_team_id")).otherwise(F.col("away_team_id")).alias("team_id"))
-    per = challengers.unionByName(batters).unionByName(pitchers).distinct()
+    def person(role: Column, who: str, team: Column, side: Column) -> Column:
+        """One player of a challenge, with the team or else the game and side that tell it."""
+        return F.struct(
+            role.alias("role"), F.col(f"{who}_id").alias("player_id"), F.col(f"{who}_name").alias("player_name"),
+            team.cast("long").alias("team_id"), F.when(side.isNotNull(), F.col("game_pk")).alias("game_pk"), side.alias("side"))
+
+    top, none = F.col("half_inning") == F.lit("top"), F.lit(None)
+    batting, fielding = (F.when(top, x).otherwise(y) for x, y in (("away", "home"), ("home", "away")))
+    people = F.array(person(challenger_role(), "challenger", F.col("challenging_team"), none.cast("string")),
+                     person(F.lit("batter"), "batter", none, batting),
+                     person(F.lit("pitcher"), "pitcher", none, fielding))
+    # One scan; a game's players are told apart before the ledger names their teams.
+    seen = challenges.select(F.inline(people)).where(
+        F.col("player_id").isNotNull() & F.col("player_name").isNotNull()).distinct()
+    sides = ledger.select("game_pk", "home_team_id", "away_team_id")
+    team = F.when(F.col("side") == "home", F.col("home_team_id")).when(F.col("side") == "away", F.col("away_team_id"))
+    per = seen.join(sides, "game_pk", "left").select(
+        "role", "player_id", "player_name", F.coalesce("team_id", team).alias("team_id")).distinct()
     abbr = teams.select("team_id", F.col("abbreviation").alias("team_abbr"))
     # The team dimension is one row per club: broadcast.
     return per.join(F.broadcast(abbr), "team_id", "left").select(

@@ -8,6 +8,8 @@ only windows run over already-aggregated rows.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,21 +133,6 @@ def challenge_report(challenges: DataFrame) -> DataFrame:
         "percent", F.when(~is_histogram, F.col("percent")))
 
 
-def _most_common(pairs: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
-    """Per group, the value on most rows; ties go to the smallest value.
-
-    ``pairs`` holds (group..., value, cnt), already aggregated: the largest
-    count per group is found first, then the smallest value holding it.
-    """
-    best_n = pairs.groupBy(*group).agg(F.max("cnt").alias("best"))
-    return (
-        pairs.join(best_n, group)
-        .where(F.col("cnt") == F.col("best"))
-        .groupBy(*group)
-        .agg(F.min(value).alias(out))
-    )
-
-
 def challenger_summary(challenges: DataFrame) -> DataFrame:
     """Per challenger id: name and role most often seen, counts and rate.
 
@@ -243,32 +230,66 @@ def top_challengers(challenges: DataFrame, k: int = 10, min_n: int = 20) -> Data
 
     The rank filter lets Spark insert a partial per-partition top-k before
     the shuffle, so only k candidates per role and task move.
+
+    One scan: rows are first counted per (role, id, name), and names then follow
+    from those few rows of each id. Ties go to the first name in order.
     """
-    rows = with_role(challenges.where(F.col("challenger_id").isNotNull()))
-    pairs = (
-        rows.groupBy("challenger_position", "challenger_id")
+    seen = (
+        with_role(challenges.where(F.col("challenger_id").isNotNull()))
+        .groupBy("challenger_position", "challenger_id", "challenger_name")
         .agg(F.count(F.lit(1)).alias("n"), count_true("is_overturned").alias("n_overturned"))
+    )
+    commonest = F.min(F.when(F.col("challenger_name").isNotNull(), F.struct(-F.col("n"), "challenger_name")))
+    pairs = (
+        seen.groupBy("challenger_position", "challenger_id")
+        .agg(commonest["challenger_name"].alias("challenger_name"),
+             *[F.sum(c).alias(c) for c in ("n", "n_overturned")])
         .where(F.col("n") >= F.lit(min_n))
         .withColumn("rate", ratio("n_overturned", "n"))
     )
     order = Window.partitionBy("challenger_position").orderBy(
         F.col("rate").desc(), F.col("n").desc(), F.col("challenger_id").asc()
     )
-    top = pairs.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    names = (
-        rows.where(F.col("challenger_name").isNotNull())
-        .groupBy("challenger_position", "challenger_id", "challenger_name")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .join(top.select("challenger_position", "challenger_id"),
-              ["challenger_position", "challenger_id"], "left_semi")
-    )
-    top_name = _most_common(names, ["challenger_position", "challenger_id"], "challenger_name",
-                            "challenger_name")
-    return top.join(top_name, ["challenger_position", "challenger_id"], "left").select(
+    return pairs.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
         "challenger_position", "rank", "challenger_id", "challenger_name", "n", "n_overturned", "rate"
     )
 
 
+def role_rate_differences(challenges: DataFrame) -> DataFrame:
+    """How far the roles' overturn rates differ, with a 95% interval.
+
+    Challenges of one game aren't independent, so the error follows from each
+    game's part in the difference. One row per pair of roles.
+    """
+    games = with_role(challenges).groupBy("game_pk").agg(*[
+        value.alias(f"{name}_{role}") for role in S.ROLES for name, value in (
+            ("n", count_true(F.col("challenger_position") == role)),
+            ("overturned", count_true((F.col("challenger_position") == role) & F.col("is_overturned"))))])
+    totals = games.agg(F.count(F.lit(1)).alias("games"), *[
+        F.sum(c).alias(f"all_{c}") for c in games.columns if c != "game_pk"])
+
+    def part(role: str) -> Column:
+        rate = ratio(f"all_overturned_{role}", f"all_n_{role}")
+        return (F.col(f"overturned_{role}") - rate * F.col(f"n_{role}")) / F.nullif(f"all_n_{role}", F.lit(0))
+
+    pairs = F.array(*[
+        F.struct(F.lit(a).alias("role_a"), F.lit(b).alias("role_b"),
+                 ratio(f"all_overturned_{a}", f"all_n_{a}").alias("rate_a"),
+                 ratio(f"all_overturned_{b}", f"all_n_{b}").alias("rate_b"), (part(a) - part(b)).alias("u"))
+        for a, b in combinations(sorted(S.ROLES), 2)])
+    # The totals are one row.
+    each = games.join(F.broadcast(totals)).select("games", F.inline(pairs)).where("rate_a IS NOT NULL AND rate_b IS NOT NULL")
+    spread = each.groupBy("role_a", "role_b", "rate_a", "rate_b", "games").agg(F.sum(F.col("u") * F.col("u")).alias("squares"))
+    scale = F.when(F.col("games") > 1, F.col("games") / F.nullif(F.col("games") - 1, F.lit(0)))
+    low, high = (F.col("diff") + sign * 1.96 * F.col("se") for sign in (-1, 1))
+    return (
+        spread.withColumn("diff", F.col("rate_a") - F.col("rate_b"))
+        .withColumn("se", F.sqrt(scale * F.col("squares")))
+        .select("role_a", "role_b", "rate_a", "rate_b", "diff", "se", low.alias("low"), high.alias("high"),
+                ((low > 0) | (high < 0)).alias("is_clear"))
+    )
+
+
 TIMELINE_CHUNK = 1 << 16
 
 

@@ -122,7 +122,7 @@ FILE_REJECTS = _struct(
 # Play-by-play document, reduced to the fields the ingest reads. Declared
 # types are enforced: a value of another type makes the document invalid.
 # reviewDetails and count stay raw JSON text: a review counts by its number of
-# keys whatever they are, and the count is only read by one report.
+# keys whatever they are, and counts are only read by a few reports.
 _PERSON = _struct(("id", _LONG), ("fullName", _STR))
 _DESCRIBED = _struct(("description", _STR))
 _EVENT = _struct(
@@ -140,6 +140,7 @@ _PLAY = _struct(
     ("atBatIndex", _INT),
     ("about", _struct(("inning", _INT), ("halfInning", _STR))),
     ("matchup", _struct(("batter", _PERSON), ("pitcher", _PERSON))),
+    ("count", _STR),
     ("playEvents", _array(_EVENT)),
 )
 FEED = _struct(("allPlays", _array(_PLAY)))
