@@ -36,7 +36,15 @@ def _under_least(links: DataFrame) -> DataFrame:
     """Each neighbour (``node``) of a ``hub`` beside the least of them all, the hub included."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).select(
         F.col("node").alias("hub"), F.least("node", "least").alias("least"))
-    return links.join(least, F.col("node") == F.col("hub")).select(F.col("root").alias("node"), "hub", "least")
+    return joined_evenly(links.select(F.col("node").alias("hub"), F.col("root").alias("node")), least, "hub").select(
+        "node", "hub", "least")
+
+
+def joined_evenly(many: DataFrame, one: DataFrame, key: str, parts: int = 16) -> DataFrame:
+    """``many`` joined with the one row that ``one`` has for their key; the rows of a common key go to several tasks."""
+    dealt = many.withColumn("part", F.pmod(F.xxhash64(*many.columns), F.lit(parts)).cast("int"))
+    copies = one.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copies, [key, "part"]).drop("part")
 
 
 def _state(links: DataFrame) -> tuple:

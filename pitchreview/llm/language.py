@@ -64,9 +64,9 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 1200, landmarks: int =
     if not counts:
         return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros((0, 0)))
     spark, each = labelled.sparkSession, max(1, sample_rows // len(counts))
-    # A hash below this share picks somewhat more than are needed, so that few texts are moved.
+    # A hash below this share picks about twice as many texts as are needed, whatever their number.
     shares = spark.createDataFrame(
-        [(r.lang, min(2**63 - 1, int((2 * each / r["count"] + 0.001) * 2**63))) for r in counts], "own string, below long")
+        [(r.lang, min(2**63 - 1, int((2 * each + 20) / r["count"] * 2**63))) for r in counts], "own string, below long")
     near = rows.join(F.broadcast(shares), F.col("lang") == F.col("own")).filter(
         F.col("hash").bitwiseAND(F.lit(2**63 - 1)) <= F.col("below"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))

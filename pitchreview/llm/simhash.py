@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchreview.llm.components import smallest_reachable
+from pitchreview.llm.components import joined_evenly, smallest_reachable
 from pitchreview.llm.rows import NO_ID, durable, filled_id, packed, unpacked
 from pitchreview.session import ship_package
 
@@ -93,10 +93,12 @@ def _with_reached(marked: DataFrame, place: Column, max_bits: int, fingerprint_c
     ship_package(marked.sparkSession)
     smallest = durable(marked.groupBy(F.col(f"`{fingerprint_col}`").alias("print")).agg(F.min(place).alias("first")))
     roots = smallest_reachable(_links(smallest.select("print"), max_bits))
-    rooted = smallest.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root"))
-    reached = rooted.groupBy("root").agg(F.min("first").alias("reached"))
-    found = rooted.join(reached, "root").select("print", "reached")
+    # Fingerprints without links, which most are, stay out of these joins.
+    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    reached = smallest.join(members, F.col("print") == F.col("node")).groupBy("root").agg(F.min("first").alias("reached"))
+    linked = joined_evenly(members, reached, "root").select("node", "reached")
+    found = smallest.join(linked, F.col("print") == F.col("node"), "left").select(
+        "print", F.coalesce("reached", "first").alias("reached"))
     rows = marked.select(F.struct(*[F.col(f"`{c}`") for c in marked.columns]).alias("row"),
                          F.col(f"`{fingerprint_col}`").alias("print"))
     return rows.join(found, "print")

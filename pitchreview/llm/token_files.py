@@ -52,10 +52,7 @@ def compress(ids: np.ndarray) -> Grammar:
         left, right = sequence[:-1], sequence[1:]
         slot = (left * np.int32(-1640531527) + right * np.int32(-862048943)).view(np.uint32) >> np.uint32(14)
         often = np.bincount(slot, minlength=1 << 18).astype(np.int32)[slot]
-        chosen = often >= _FREQUENT
-        chosen[1:] &= often[1:] > often[:-1]
-        chosen[:-1] &= often[:-1] >= often[1:]
-        at = np.flatnonzero(chosen)
+        at = _apart(often)
         pairs = left[at].astype(np.int64) << 32 | right[at]
         found, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         frequent = counts >= _FREQUENT
@@ -74,6 +71,18 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(base, np.concatenate(lefts), np.concatenate(rights), lengths[base:], sequence)
 
 
+def _apart(often: np.ndarray) -> np.ndarray:
+    """Frequent pairs that don't overlap each other or a more frequent one; every second pair of equal neighbours."""
+    chosen = often >= _FREQUENT
+    chosen[1:] &= often[1:] >= often[:-1]
+    chosen[:-1] &= often[:-1] >= often[1:]
+    at = np.flatnonzero(chosen)
+    begins = np.diff(at, prepend=-2) > 1
+    first = np.flatnonzero(begins)
+    within = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
+    return at[within % 2 == 0]
+
+
 def expand(grammar: Grammar, start: int, stop: int) -> np.ndarray:
     """The ids from ``start`` to ``stop`` of a shard."""
     base, lengths = grammar.base, np.concatenate([np.ones(grammar.base, np.int32), grammar.lengths])
