@@ -91,17 +91,22 @@ def _hashable(docs: DataFrame, column: str) -> Column:
 def _with_reached(marked: DataFrame, place: Column, max_bits: int, fingerprint_col: str) -> DataFrame:
     """Each ``row`` of ``marked`` with the least ``place`` that it reaches over links, its own included."""
     ship_package(marked.sparkSession)
-    smallest = durable(marked.groupBy(F.col(f"`{fingerprint_col}`").alias("print")).agg(F.min(place).alias("first")))
+    smallest = durable(marked.groupBy(F.col(f"`{fingerprint_col}`").alias("print")).agg(
+        F.min(place).alias("first"), F.count("*").alias("n")))
     roots = smallest_reachable(_links(smallest.select("print"), max_bits))
     # Fingerprints without links, which most are, stay out of these joins.
     members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     reached = smallest.join(members, F.col("print") == F.col("node")).groupBy("root").agg(F.min("first").alias("reached"))
     linked = joined_evenly(members, reached, "root").select("node", "reached")
     found = smallest.join(linked, F.col("print") == F.col("node"), "left").select(
-        "print", F.coalesce("reached", "first").alias("reached"))
+        "print", F.coalesce("reached", "first").alias("reached"), "n")
     rows = marked.select(F.struct(*[F.col(f"`{c}`") for c in marked.columns]).alias("row"),
                          F.col(f"`{fingerprint_col}`").alias("print"))
-    return rows.join(found, "print")
+    # Fewer than a thousand fingerprints can have so many rows. Their rows stay where they are.
+    limit = (smallest.agg(F.sum("n")).first()[0] or 0) / 1000
+    common = F.broadcast(found.filter(F.col("n") > limit).drop("n"))
+    others = rows.join(common.select("print"), "print", "left_anti").join(found.filter(F.col("n") <= limit).drop("n"), "print")
+    return rows.join(common, "print").unionByName(others)
 
 
 def _fingerprint(text: str | None, width: int) -> int:

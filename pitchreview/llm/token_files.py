@@ -77,10 +77,10 @@ def _apart(often: np.ndarray) -> np.ndarray:
     chosen[1:] &= often[1:] >= often[:-1]
     chosen[:-1] &= often[:-1] >= often[1:]
     at = np.flatnonzero(chosen)
-    begins = np.diff(at, prepend=-2) > 1
-    first = np.flatnonzero(begins)
-    within = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
-    return at[within % 2 == 0]
+    after = np.flatnonzero(np.diff(at) == 1) + 1
+    first = np.flatnonzero(np.diff(after, prepend=-1) != 1)
+    within = np.arange(len(after)) - np.repeat(first, np.diff(first, append=len(after)))
+    return np.delete(at, after[within % 2 == 0])
 
 
 def expand(grammar: Grammar, start: int, stop: int) -> np.ndarray:
