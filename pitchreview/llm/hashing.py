@@ -67,12 +67,28 @@ def blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def _cuts(data: np.ndarray) -> list[int]:
+    """Spaces that cut a long text into pieces of about a block each; no word is cut."""
+    cuts, at = [], BLOCK_BYTES
+    while at < len(data):
+        spaces = np.flatnonzero(_IS_SPACE[data[at:at + BLOCK_BYTES]])
+        if len(spaces):
+            at += int(spaces[0])
+            cuts.append(at)
+        at += BLOCK_BYTES
+    return cuts
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, and each text's first word position (and the end)."""
     base, size = int(offsets[0]), int(offsets[-1] - offsets[0])
     if size == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     data, edges = data[base:base + size], offsets - base
+    if len(edges) == 2 and (spaces := _cuts(data)):
+        cuts = [0, *spaces, size]
+        hashes = np.concatenate([word_hashes(data, np.array(ends))[0] for ends in zip(cuts, cuts[1:])])
+        return hashes, np.array([0, len(hashes)])
     inside = ~_IS_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]

@@ -1,9 +1,9 @@
 """Removal of passages that occur earlier in the collection.
 
-The collection is its own reference. Each document is factored, as in relative
-Lempel-Ziv parsing, into literals and factors, where a factor is the longest
-run of words whose every window of ``words`` words occurs earlier in the
-reference. Factors that long are duplicate spans and are removed.
+The collection is its own reference, and documents are factored against it as in
+relative Lempel-Ziv parsing. The reference is the text that is new where it
+stands, so each window of ``words`` words has exactly one place in it: the
+first document that holds it, and its first position there.
 
 The reference index is spread over the cluster in blocks by hash:
 
@@ -12,11 +12,16 @@ The reference index is spread over the cluster in blocks by hash:
    once; their windows can't repeat.
 2. The other windows are looked up in the reference blocks, which name the
    first document that holds each.
-3. Each document is parsed greedily. A factor grows while the next window
-   occurs earlier, so the windows across factor boundaries are all checked.
+3. Each document is parsed from left to right. A factor starts at a window that
+   occurs earlier, and grows by whole windows for as long as they follow each
+   other in the reference too. Where they don't, the next factor starts. The
+   windows that cross the boundary between two factors or end a passage are
+   looked up like all others, so nothing that repeats is left at the edges.
+4. The factors are the duplicate spans; their words are removed.
 
 All counts and first documents are partial aggregates, so that a passage that
-a third of all documents share costs one row for each task. Windows are told
+a third of all documents share costs one row for each task. Only one window in
+``words`` of what repeats asks for its place in the reference. Windows are told
 apart by 64-bit hashes.
 """
 
@@ -24,10 +29,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,9 +40,11 @@ from pyspark.sql import types as T
 from pitchreview.llm.hashing import (
     blocks, mixed, sliding, text_bytes, whole_windows, window_hashes, word_hashes,
 )
-from pitchreview.llm.rows import packed, unpacked
+from pitchreview.llm.rows import NO_ID, packed, unpacked
 from pitchreview.session import ship_package
 
+_FACTOR = ["first_word", "end_word", "source_id", "source_word"]
+
 
 def remove_repeated_passages(docs: DataFrame, words: int = 20, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
@@ -46,11 +53,14 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20, id_col: str = "do
     Earlier means in a document with a smaller id, or earlier in the same
     document. Windows are judged on the input. The text becomes its kept words
     joined by one space; new columns are ``n_words``, ``n_removed`` and
-    ``factors`` (array of first word and end of each removed span).
+    ``factors``: an array of each removed span's first word and end, and of the
+    document (``source_id``) and word (``source_word``) where the same words
+    stand earlier.
 
     A null text has no words. A null id sorts before all others. Rows that
     share an id count as one document in different versions: they don't repeat
-    each other. An empty table gives an empty result.
+    each other, and a factor may stand in any of them. An empty table gives an
+    empty result.
     """
     if words < 2:
         raise ValueError("words must be at least 2")
@@ -59,17 +69,25 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20, id_col: str = "do
     anchors = rows.select("id", "text").mapInArrow(partial(_anchor_rows, words), "hash long, id long")
     single = _by_document(
         anchors.groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1"), "single")
-    # Both uses of these rows are the same plan up to here, so the texts are shuffled once.
+    # All uses of these rows are the same plan up to here, so the texts are shuffled once.
     marked = rows.join(single, "id", "left")
-    windows = marked.mapInArrow(partial(_window_rows, words), "hash long, id long")
-    first = _by_document(windows.groupBy("hash").agg(F.min("id").alias("id")), "first")
+    windows = marked.mapInArrow(partial(_window_rows, words), "hash long, id long, word int")
+    reference = windows.groupBy("hash").agg(F.min("id").alias("id"), F.min_by("word", "id").alias("word"))
+    repeats = marked.join(_by_document(reference, "first"), "id", "left").mapInArrow(
+        partial(_repeat_rows, words), "hash long, id long, version long, word int")
+    # The key differs from the one that counted the windows, so that Spark shuffles
+    # both sides for this join and can split a window that very many documents hold.
+    places = repeats.withColumn("key", F.bitwise_not("hash")).join(
+        reference.select(F.bitwise_not("hash").alias("key"), F.col("id").alias("source_id"),
+                         F.col("word").alias("source_word")), "key")
+    found = places.groupBy("id").agg(
+        F.collect_list(F.struct("version", "word", "source_id", "source_word")).alias("places"))
     schema = T.StructType([
         rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
         T.StructField("n_removed", T.LongType()),
-        T.StructField("factors", T.ArrayType(T.StructType([
-            T.StructField("first_word", T.LongType()), T.StructField("end_word", T.LongType())]))),
+        T.StructField("factors", T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in _FACTOR]))),
     ])
-    parsed = marked.join(first, "id", "left").mapInArrow(partial(_parsed_rows, words), schema)
+    parsed = rows.join(found, "id", "left").mapInArrow(partial(_parsed_rows, words), schema)
     results = {text_col: F.col("text")} | {c: F.col(c) for c in ("n_words", "n_removed", "factors")}
     return unpacked(parsed, docs.columns, results)
 
@@ -134,6 +152,11 @@ def _anchor_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 [pa.array(short[at].view(np.int64)), pa.array(ids[a:b][_text_of(at, first_word)])], ["hash", "id"])
 
 
+def _first_of_each(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each hash comes first in the text that owns it."""
+    return np.unique(mixed(owners.astype(np.uint64)) ^ hashes, return_index=True)[1]
+
+
 def _window_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("id").to_numpy()
@@ -141,13 +164,18 @@ def _window_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for a, b in blocks(offsets):
             hashes, first_word = word_hashes(data, offsets[a:b + 1])
             at = _repeatable(hashes, first_word, batch.column("single").slice(a, b - a), words)
-            whole = window_hashes(hashes, words)[at]
+            owners, whole = _text_of(at, first_word), window_hashes(hashes, words)[at]
+            starts = _first_of_each(owners, whole)
+            owners, at = owners[starts], at[starts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(whole.view(np.int64)), pa.array(ids[a:b][_text_of(at, first_word)])], ["hash", "id"])
+                [pa.array(whole[starts].view(np.int64)), pa.array(ids[a:b][owners]),
+                 pa.array((at - first_word[owners]).astype(np.int32))], ["hash", "id", "word"])
 
 
-def _parsed_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeat_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows that together cover all that occurs earlier: one in ``words`` of each run, and its last."""
     for batch in batches:
+        ids = batch.column("id").to_numpy()
         data, offsets = text_bytes(batch.column("text"))
         for a, b in blocks(offsets):
             hashes, first_word = word_hashes(data, offsets[a:b + 1])
@@ -155,28 +183,66 @@ def _parsed_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             at = _repeatable(hashes, first_word, part.column("single"), words)
             owners, whole = _text_of(at, first_word), window_hashes(hashes, words)[at]
             # A window is new if its document is the first to hold it, where it starts there first.
-            new = np.zeros(len(at), bool)
-            _, starts = np.unique(mixed(owners.astype(np.uint64)) ^ whole, return_index=True)
-            new[starts] = _member(whole[starts], owners[starts], part.column("first"))
-            yield _without(part, hashes, first_word, at[~new], words)
-
-
-def _without(part: pa.RecordBatch, hashes: np.ndarray, first_word: np.ndarray, repeats: np.ndarray,
-             words: int) -> pa.RecordBatch:
-    steps = np.zeros(len(hashes) + 1, np.int64)
-    np.add.at(steps, repeats, 1)
-    np.add.at(steps, repeats + words, -1)
-    covered = np.cumsum(steps[:-1]) > 0
-    texts, removed, factors = [], [], []
-    for k, text in enumerate(part.column("text")):
-        found = (text.as_py() or "").encode().split()
-        gone = covered[first_word[k]:first_word[k + 1]]
-        removed.append(int(gone.sum()))
-        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)) if removed[-1] else []
-        factors.append([{"first_word": int(x), "end_word": int(y)} for x, y in zip(edges[::2], edges[1::2])])
-        texts.append(b" ".join(compress(found, ~gone) if removed[-1] else found))
-    kind = pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64())]))
-    return pa.RecordBatch.from_arrays(
-        [part.column("row"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.diff(first_word)),
-         pa.array(removed, pa.int64()), pa.array(factors, kind)],
-        ["row", "text", "n_words", "n_removed", "factors"])
+            earlier = np.ones(len(at), bool)
+            starts = _first_of_each(owners, whole)
+            earlier[starts] = ~_member(whole[starts], owners[starts], part.column("first"))
+            at, owners, whole = at[earlier], owners[earlier], whole[earlier]
+            begins = np.diff(at, prepend=-2) != 1
+            step = at - at[begins][np.cumsum(begins) - 1]
+            asked = (step % words == 0) | np.append(begins[1:], True)[:len(at)]
+            at, owners, whole = at[asked], owners[asked], whole[asked]
+            versions = np.zeros(b - a, np.int64)
+            for k in np.unique(owners):
+                versions[k] = _version(part.column("text")[k].as_py().encode())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(whole.view(np.int64)), pa.array(ids[a:b][owners]), pa.array(versions[owners]),
+                 pa.array((at - first_word[owners]).astype(np.int32))], ["hash", "id", "version", "word"])
+
+
+def _version(text: bytes) -> int:
+    """Tells apart the texts of rows that share an id."""
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
+def _factors(places: pa.StructArray, version: int, words: int) -> np.ndarray:
+    """A text's factors as rows of first word, end, source document and source word."""
+    own = places.flatten()
+    own = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in own], axis=1)
+    own = own[own[:, 0] == version][:, 1:]
+    own = own[np.argsort(own[:, 0], kind="stable")]
+    if not len(own):
+        return np.zeros((0, 4), np.int64)
+    word, source, shift = own[:, 0], own[:, 1], own[:, 2] - own[:, 0]
+    begins = np.ones(len(own), bool)
+    begins[1:] = (np.diff(word) > words) | (source[1:] != source[:-1]) | (np.diff(shift) != 0)
+    end = word[np.append(begins[1:], True)] + words
+    first = np.maximum(word[begins], np.append(0, end[:-1]))
+    found = np.stack([first, end, source[begins], first + shift[begins]], axis=1)
+    return found[first < end]
+
+
+def _parsed_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the words of their factors."""
+    for batch in batches:
+        texts, total, removed, sizes, factors = [], [], [], [0], []
+        for text, places in zip(batch.column("text"), batch.column("places")):
+            data = (text.as_py() or "").encode()
+            found = data.split()
+            total.append(len(found))
+            own = _factors(places.values, _version(data), words) if places.is_valid else np.zeros((0, 4), np.int64)
+            kept, done = [], 0
+            for first, end in own[:, :2].tolist():
+                kept += found[done:first]
+                done = end
+            kept += found[done:]
+            texts.append(b" ".join(kept))
+            removed.append(len(found) - len(kept))
+            sizes.append(sizes[-1] + len(own))
+            factors.append(own)
+        columns = np.concatenate(factors).T if factors else np.zeros((4, 0), np.int64)
+        columns = [pa.array(columns[k], mask=columns[k] == NO_ID) for k in range(4)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()),
+             pa.array(removed, pa.int64()),
+             pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(columns, _FACTOR))],
+            ["row", "text", "n_words", "n_removed", "factors"])
