@@ -71,8 +71,11 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20, id_col: str = "do
         anchors.groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1"), "single")
     # All uses of these rows are the same plan up to here, so the texts are shuffled once.
     marked = rows.join(single, "id", "left")
-    windows = marked.mapInArrow(partial(_window_rows, words), "hash long, id long, word int")
-    reference = windows.groupBy("hash").agg(F.min("id").alias("id"), F.min_by("word", "id").alias("word"))
+    windows = marked.mapInArrow(partial(_window_rows, words), "hash long not null, id long, word int")
+    # The reference is shuffled once for both its uses: the filter keeps the column in
+    # either, and hashes that can't be null need no filter of their own in the join.
+    reference = windows.groupBy("hash").agg(
+        F.min("id").alias("id"), F.min_by("word", "id").alias("word")).filter("word >= 0")
     repeats = marked.join(_by_document(reference, "first"), "id", "left").mapInArrow(
         partial(_repeat_rows, words), "hash long, id long, version long, word int")
     # The key differs from the one that counted the windows, so that Spark shuffles
