@@ -74,8 +74,9 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20, id_col: str = "do
     windows = marked.mapInArrow(partial(_window_rows, words), "hash long not null, id long, word int")
     # The reference is shuffled once for both its uses: the filter keeps the column in
     # either, and hashes that can't be null need no filter of their own in the join.
+    # The word comes first, beside the hash, because shuffled rows compress far better so.
     reference = windows.groupBy("hash").agg(
-        F.min("id").alias("id"), F.min_by("word", "id").alias("word")).filter("word >= 0")
+        F.min_by("word", "id").alias("word"), F.min("id").alias("id")).filter("word >= 0")
     repeats = marked.join(_by_document(reference, "first"), "id", "left").mapInArrow(
         partial(_repeat_rows, words), "hash long, id long, version long, word int")
     # The key differs from the one that counted the windows, so that Spark shuffles
@@ -157,7 +158,7 @@ def _anchor_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _first_of_each(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Where each hash comes first in the text that owns it."""
-    return np.unique(mixed(owners.astype(np.uint64)) ^ hashes, return_index=True)[1]
+    return np.sort(np.unique(mixed(owners.astype(np.uint64)) ^ hashes, return_index=True)[1])
 
 
 def _window_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
