@@ -71,18 +71,19 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20, id_col: str = "do
         anchors.groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1"), "single")
     # All uses of these rows are the same plan up to here, so the texts are shuffled once.
     marked = rows.join(single, "id", "left")
-    windows = marked.mapInArrow(partial(_window_rows, words), "hash long not null, id long, word int")
-    # The reference is shuffled once for both its uses: the filter keeps the column in
-    # either, and hashes that can't be null need no filter of their own in the join.
-    # The word comes first, beside the hash, because shuffled rows compress far better so.
+    windows = marked.mapInArrow(partial(_window_rows, words), "hash long not null, id long, word int, times int")
+    # The reference is shuffled once for both its uses: the filter keeps all columns in
+    # either, and hashes that can't be null need no filter of their own in the join. The
+    # word comes first, beside the hash, because shuffled rows compress far better so.
     reference = windows.groupBy("hash").agg(
-        F.min_by("word", "id").alias("word"), F.min("id").alias("id")).filter("word >= 0")
+        F.min_by("word", "id").alias("word"), F.min("id").alias("id"), F.sum("times").alias("times"),
+    ).filter("word >= 0 and times > 0")
     repeats = marked.join(_by_document(reference, "first"), "id", "left").mapInArrow(
         partial(_repeat_rows, words), "hash long, id long, version long, word int")
     # The key differs from the one that counted the windows, so that Spark shuffles
     # both sides for this join and can split a window that very many documents hold.
     places = repeats.withColumn("key", F.bitwise_not("hash")).join(
-        reference.select(F.bitwise_not("hash").alias("key"), F.col("id").alias("source_id"),
+        reference.filter("times > 1").select(F.bitwise_not("hash").alias("key"), F.col("id").alias("source_id"),
                          F.col("word").alias("source_word")), "key")
     found = places.groupBy("id").agg(
         F.collect_list(F.struct("version", "word", "source_id", "source_word")).alias("places"))
@@ -156,9 +157,11 @@ def _anchor_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 [pa.array(short[at].view(np.int64)), pa.array(ids[a:b][_text_of(at, first_word)])], ["hash", "id"])
 
 
-def _first_of_each(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Where each hash comes first in the text that owns it."""
-    return np.sort(np.unique(mixed(owners.astype(np.uint64)) ^ hashes, return_index=True)[1])
+def _first_of_each(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash comes first in the text that owns it, and how often it comes there."""
+    _, starts, times = np.unique(mixed(owners.astype(np.uint64)) ^ hashes, return_index=True, return_counts=True)
+    order = np.argsort(starts)
+    return starts[order], times[order]
 
 
 def _window_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +172,12 @@ def _window_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             hashes, first_word = word_hashes(data, offsets[a:b + 1])
             at = _repeatable(hashes, first_word, batch.column("single").slice(a, b - a), words)
             owners, whole = _text_of(at, first_word), window_hashes(hashes, words)[at]
-            starts = _first_of_each(owners, whole)
+            starts, times = _first_of_each(owners, whole)
             owners, at = owners[starts], at[starts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(whole[starts].view(np.int64)), pa.array(ids[a:b][owners]),
-                 pa.array((at - first_word[owners]).astype(np.int32))], ["hash", "id", "word"])
+                 pa.array((at - first_word[owners]).astype(np.int32)), pa.array(times.astype(np.int32))],
+                ["hash", "id", "word", "times"])
 
 
 def _repeat_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +192,7 @@ def _repeat_rows(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             owners, whole = _text_of(at, first_word), window_hashes(hashes, words)[at]
             # A window is new if its document is the first to hold it, where it starts there first.
             earlier = np.ones(len(at), bool)
-            starts = _first_of_each(owners, whole)
+            starts, _ = _first_of_each(owners, whole)
             earlier[starts] = ~_member(whole[starts], owners[starts], part.column("first"))
             at, owners, whole = at[earlier], owners[earlier], whole[earlier]
             begins = np.diff(at, prepend=-2) != 1
