@@ -33,6 +33,8 @@ from pitchreview.session import ship_package
 INDEX_WORDS = 1 << 20
 #: A text may lie in several rows. Each repeats this many words of the one before.
 REPEATED_WORDS = 64
+#: Index rows in one stored file. Parquet files are read by thousands of rows at once, which would be gigabytes here.
+FILE_ROWS = 4
 #: Windows that a task gets at once, and places that it looks at together.
 SEARCHED_WINDOWS, _PLACES = 200_000, 1 << 21
 
@@ -53,7 +55,7 @@ _LOWERED = _lowered_words()
 
 
 def build_phrase_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The positional index of ``docs``, to be written before it is searched.
+    """The positional index of ``docs``, in rows of several megabytes; see ``write_phrase_index``.
 
     Words are runs of ASCII letters and digits and of all characters beyond
     ASCII; A-Z count as a-z. A null or empty text has no words. Rows may share an
@@ -63,6 +65,11 @@ def build_phrase_index(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return docs.select(filled_id(id_col).alias("id"), F.col(f"`{text_col}`").alias("text")).mapInArrow(_index_rows, _INDEX)
 
 
+def write_phrase_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Stores the positional index of ``docs`` in a new folder, a few rows to a file, so that tasks hold little at once."""
+    build_phrase_index(docs, id_col, text_col).write.option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
+
+
 def find_phrases(index: DataFrame, items: DataFrame, words: int = 10, slop: int = 0, item_col: str = "item_id",
                  text_col: str = "text") -> DataFrame:
     """One row for each document of a stored ``index``: doc_id, n_words, n_hit and matches.
@@ -261,7 +268,7 @@ def _followed(postings: _Postings, terms: np.ndarray, sizes: np.ndarray, column:
 
 def _matches(windows: _Windows, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
             starts = np.array([*row["starts"], row["n_words"]], np.int64)
             parts = [(np.zeros(0, np.int64),) * 3, *_places(_Postings(row), windows, slop)]
             window, first, end = map(np.concatenate, zip(*parts))

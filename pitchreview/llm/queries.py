@@ -12,7 +12,7 @@ from pitchreview.llm.mixing import mix_sources
 from pitchreview.llm.neighbours import nearest_vectors
 from pitchreview.llm.packing import pack_by_length
 from pitchreview.llm.passages import remove_repeated_passages
-from pitchreview.llm.phrases import build_phrase_index, find_phrases
+from pitchreview.llm.phrases import find_phrases, write_phrase_index
 from pitchreview.llm.quality import apply_quality_rules
 from pitchreview.llm.rollups import TokenTotals
 from pitchreview.llm.rows import durable
@@ -101,7 +101,7 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat ten consecutive words of a benchmark item, and of which items."""
     target = fresh_folder(spark, "phrase-index")
-    build_phrase_index(_table(spark, folder, "documents").select("doc_id", "text")).write.parquet(target)
+    write_phrase_index(_table(spark, folder, "documents").select("doc_id", "text"), target)
     found = find_phrases(spark.read.parquet(target), _table(spark, folder, "benchmark"), words=10)
     items = F.array_distinct(F.transform("matches", lambda m: m["item_id"]))
     return found.select(

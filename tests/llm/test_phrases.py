@@ -2,9 +2,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchreview.llm import phrases
-from pitchreview.llm.phrases import build_phrase_index, find_phrases
+from pitchreview.llm.phrases import build_phrase_index, find_phrases, write_phrase_index
 from pitchreview.session import fresh_folder
 from tests.llm.made import documents, words
 
@@ -74,6 +75,14 @@ def test_a_phrase_is_found_across_the_pieces_of_a_long_text(spark):
     assert found == {0: (len(text), len(covered), set(range(200))), 1: (2, 0, set())}
 
 
+def test_a_stored_file_holds_few_rows_of_the_index(spark):
+    docs = spark.range(6).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), phrases.INDEX_WORDS).alias("text"))
+    folder = fresh_folder(spark, "phrases")
+    write_phrase_index(docs, folder)
+    files = spark.read.parquet(folder).groupBy(F.input_file_name()).count().collect()
+    assert sorted(f["count"] for f in files) == [6 - phrases.FILE_ROWS, phrases.FILE_ROWS]
+
+
 def test_many_windows_are_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr(phrases, "SEARCHED_WINDOWS", 7)
     rng = random.Random(5)
