@@ -134,11 +134,12 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None
 
 
 def _shards(vocabulary: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode, end = word_ids(vocabulary).encode, np.array([end_id], "<u4").tobytes()
+    encode_all, end = word_ids(vocabulary).encode_all, np.array([end_id], "<u4").tobytes()
     part, start, docs, held, total = TaskContext.get().partitionId(), 0, [], [], 0
     for batch in batches:
-        for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-            held.append(encode(text.as_py() or "") + end)
+        encoded = encode_all(text.as_py() or "" for text in batch.column("text"))
+        for doc, ids in zip(batch.column("id").to_pylist(), encoded):
+            held.append(ids + end)
             docs.append(doc)
             total += len(held[-1]) // 4
             if total >= SHARD_IDS:
