feed_field_profile: count the values of a field together

Symptom: Profiling the fields of landed feeds took 1701 CPU seconds per GB of Parquet, 1580 of them in Python.
Evidence: Over half of a body's time went into building a path, a pair and a counter entry for each single value; parsing the JSON took under a third.
Fix: Walk a body field by field: gather a field's values from all objects that hold it, count their types at once and build its path once.
Effect: at 1 GB of input CPU 1239 -> 524 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 106 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6070 -> 2548 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 206 -> 91 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1289 -> 595 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 114 -> 50 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,15 +25,24 @@ def body_fields(body: str | None) -> Counter:
         document = json.loads(body or "", parse_constant=_no_number, parse_int=float)
     except (ValueError, RecursionError):
         return Counter()
-    found, todo = Counter(), [(None, document)] if isinstance(document, dict) else []
+    # Values of one field are counted together: a path is built once, not for each value.
+    found, todo = Counter(), [("", [document])] if isinstance(document, dict) else []
     while todo:
-        path, value = todo.pop()
-        if isinstance(value, dict):
-            inner = [(key if path is None else f"{path}.{key}", v) for key, v in value.items()]
-        else:
-            inner = [(f"{path}[]", v) for v in value]
-        found.update((p, _KINDS.get(type(v), "number")) for p, v in inner)
-        todo += [(p, v) for p, v in inner if isinstance(v, (dict, list))]
+        prefix, objects = todo.pop()
+        fields = defaultdict(list)
+        for item in objects:
+            for key, value in item.items():
+                fields[key].append(value)
+        for key, values in fields.items():
+            path = prefix + key
+            while values:
+                kinds = Counter(map(type, values))
+                for kind, n in kinds.items():
+                    found[path, _KINDS.get(kind, "number")] += n
+                if dict in kinds:
+                    todo.append((f"{path}.", [v for v in values if isinstance(v, dict)]))
+                path += "[]"
+                values = [x for v in values if isinstance(v, list) for x in v] if list in kinds else []
     return found
 
 

@@ -1,7 +1,9 @@
 """Reports on counts, stakes, exhausted challenges, the called zone and feed fields, against plain Python."""
 
 import datetime as dt
+import json
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -199,6 +201,18 @@ def test_fields_of_odd_bodies():
     bad = [None, "", "[1]", "3", "<html>", '{"a": 1} x', '{"a": NaN}', '{"a": 1}, {}', "[" * 100_000]
     assert not any(body_fields(b) for b in bad)
     assert body_fields('{"": {"a": -1.5e3}}') == {("", "object"): 1, (".a", "number"): 1}
+    assert body_fields('{"a.b": 1, "a": {"b": 2}, "c": [{"d": 1}, {}, [{"d": null}], {"d": "x", "e": []}], "c[]": {"d": 3}}') == {
+        ("a.b", "number"): 2, ("a", "object"): 1, ("c", "array"): 1, ("c[]", "object"): 4, ("c[]", "array"): 1, ("c[][]", "object"): 1,
+        ("c[].d", "number"): 2, ("c[].d", "string"): 1, ("c[].e", "array"): 1, ("c[][].d", "null"): 1}
+
+
+def test_fields_of_a_long_list_are_counted_without_a_path_for_each_value():
+    body = json.dumps({"a": [0.5] * 100_000})
+    tracemalloc.start()
+    assert body_fields(body) == {("a", "array"): 1, ("a[]", "number"): 100_000}
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 8_000_000
 
 
 def test_top_challengers_are_named_by_their_commonest_name(spark, sf001):
